@@ -1,0 +1,23 @@
+"""Join helpers: broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast on an explicit hint.  A
+# dictionary of this size is a few MB at most; anything larger is left to the
+# planner, which broadcasts by measured size or falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``dim`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap for a
+    small side and stops early for a large one.  A side over the bound is
+    returned unhinted: the planner then picks a shuffle join, or a broadcast
+    when adaptive execution measures it small at run time.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
