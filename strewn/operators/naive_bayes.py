@@ -22,6 +22,8 @@ score rounded to 9 places, lowest label on ties.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,6 +126,16 @@ def _collect_model(model: DataFrame, num_buckets: int):
     return labels, priors, theta
 
 
+def _array_literal(values, element_type: str) -> Column:
+    """A constant array built from one JSON text.
+
+    One literal and one ``from_json`` keep the plan small however long the
+    array is; the optimizer folds it to a constant, so it is parsed once.
+    JSON number text written from Python floats reads back to the same doubles.
+    """
+    return F.from_json(F.lit(json.dumps([v for v in values])), f"array<{element_type}>")
+
+
 def predict(model: DataFrame, rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Add ``prediction`` to rows with ``features``: top score rounded to 9 places, lowest label on ties."""
     collected = _collect_model(model, num_buckets)
@@ -132,9 +144,9 @@ def predict(model: DataFrame, rows: DataFrame, num_buckets: int = NUM_BUCKETS) -
     labels, priors, theta = collected
     if not labels:
         return rows.withColumn("prediction", F.lit(None).cast("int"))
-    theta_arr = F.array(*[F.lit(float(t)) for t in theta])
-    prior_arr = F.array(*[F.lit(float(p)) for p in priors])
-    label_arr = F.array(*[F.lit(lb) for lb in labels])
+    theta_arr = _array_literal(theta, "double")
+    prior_arr = _array_literal(priors, "double")
+    label_arr = _array_literal(labels, "int")
 
     def score(c):
         s = F.aggregate(

@@ -26,7 +26,7 @@ WITH lab AS (
       CASE WHEN isfinite(mass) THEN CAST(CAST(mass AS DECIMAL(38,2)) AS VARCHAR) END, fall,
       CAST(year AS VARCHAR), CAST(id AS VARCHAR),
       CASE WHEN isfinite(lat) THEN CAST(CAST(lat AS DECIMAL(38,6)) AS VARCHAR) END,
-      CASE WHEN isfinite(lon) THEN CAST(CAST(lon AS DECIMAL(38,6)) AS VARCHAR) END, location], x -> x IS NOT NULL)) AS t
+      CASE WHEN isfinite(lon) THEN CAST(CAST(lon AS DECIMAL(38,6)) AS VARCHAR) END, location], lambda x: x IS NOT NULL)) AS t
   FROM lab WHERE substr(md5('11:' || CAST(id AS VARCHAR)), 1, 8) < 'b3333333'
 ), tr AS (
   SELECT label, count(*) AS n_c FROM lab WHERE substr(md5('11:' || CAST(id AS VARCHAR)), 1, 8) < 'b3333333' GROUP BY 1
