@@ -74,11 +74,15 @@ def approx_frequent_points(landings: DataFrame, share: float = HEAVY_SHARE, coun
         return pts.select("lat", "lon", F.lit(0).cast("bigint").alias("n")).limit(0)
     sketches = pts.mapInPandas(_misra_gries(counters), "lat double, lon double, c long")
     merged = sketches.groupBy("lat", "lon").agg(F.sum("c").alias("est"))
-    floor = share * total - total / (counters + 1)
-    candidates = merged.where(F.col("est") >= F.lit(floor)).select("lat", "lon")
-    bound = int(1.0 / max(share - 1.0 / (counters + 1), 1e-12)) + 1
-    n_cand = candidates.limit(bound + 1).count()
-    cand = F.broadcast(candidates) if n_cand <= bound else candidates
+    slack = 1.0 / (counters + 1)
+    candidates = merged.where(F.col("est") >= F.lit((share - slack) * total)).select("lat", "lon")
+    cand = candidates
+    if share > slack:
+        # Estimates never exceed true counts, so at most 1 / (share - slack)
+        # points can clear the cut: a proven bound for the broadcast.
+        bound = int(1.0 / (share - slack)) + 1
+        if candidates.limit(bound + 1).count() <= bound:
+            cand = F.broadcast(candidates)
     exact = pts.join(cand, ["lat", "lon"], "left_semi").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     return exact.where(F.col("n") >= F.lit(share * total))
 
