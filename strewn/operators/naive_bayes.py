@@ -1,44 +1,51 @@
-"""Multinomial Naive Bayes on hashed record terms, fitted and scored with Spark SQL.
+"""Multinomial Naive Bayes on hashed record terms.
 
-Features are sparse: each row carries an array of ``(bucket, x)`` pairs.
-For the class classifier a row's terms are the texts of its fields, hashed
-into 500 buckets by md5, each term adding 1 to its bucket.
+Features are sparse: each row carries ``buckets`` (array<int>) and, when the
+counts are not all 1, ``weights`` (array<double>, same length).  For the class
+classifier a row's terms are the texts of its fields; each term is hashed into
+one of 500 buckets by md5 and adds 1 to it.  Buckets are computed per field
+column and gathered with ``array_compact``, so no per-element lambda runs.
 
-Fitting is three grouped aggregates (rows per label, term weight per label
-and bucket, total weight per label) with partial aggregation, giving the
-closed form with smoothing ``alpha``::
+Fitting explodes the buckets once, with one extra pseudo-bucket per row that
+counts the rows of each label, and aggregates per (label, bucket) with a
+partial step in every task.  The aggregate has at most labels x (buckets + 1)
+rows; it is checkpointed and the closed form with smoothing ``alpha`` is
+computed from it::
 
     log_prior(c)         = ln(n_c + alpha) - ln(N + C * alpha)
     log_likelihood(c, j) = ln(t_cj + alpha) - ln(T_c + B * alpha)
 
 Scoring needs every label's likelihoods for the buckets of a row.  The model
-is C x B numbers; its size is checked against ``MAX_MODEL_CELLS`` and, when
-within it, it is shipped once inside the plan as literal arrays and each row
-is scored by a map-only expression (no shuffle, no join).  A larger model is
-scored exactly by joining exploded row terms to the model on the bucket and
-summing per row and label.  The prediction is the label with the highest
-score rounded to 9 places, lowest label on ties.
+has C x B numbers; when that is within ``MAX_MODEL_CELLS`` it is sent to the
+tasks with the function and each Arrow batch of rows is scored with numpy
+(one gather and one segmented sum per batch, no shuffle, no join).  A larger
+model is scored exactly by joining exploded row terms to the model on the
+bucket.  The prediction is the label with the highest score rounded to 9
+places, the lowest label on ties.
 """
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strewn.functions.hashing import TRAIN_70_THRESHOLD, in_training_split, md5_bucket
 from strewn.functions.text import fixed_decimal
 from strewn.operators.joins import bounded_broadcast
+from strewn.session import checkpoint_root
 
 NUM_BUCKETS = 500
 SMOOTHING = 1.0
-# Largest model (labels x buckets) scored from literal arrays in the plan.
+# Largest model (labels x buckets) sent to the tasks for vectorised scoring.
 MAX_MODEL_CELLS = 2_000_000
+# Pseudo-bucket counting training rows per label during the fit.
+_ROW_BUCKET = -1
 
 
-def record_term_texts(with_class: bool = False) -> Column:
-    """Texts of a record's fields used as terms; nulls and non-finite numbers give none.
+def term_columns(with_class: bool = False):
+    """Texts of a record's fields used as terms (nulls and non-finite numbers are null).
 
     ``mass`` has 2 decimals and ``lat`` / ``lon`` 6, half away from zero.
     With ``with_class`` the class text (twice, as in the joined row) and the
@@ -57,18 +64,23 @@ def record_term_texts(with_class: bool = False) -> Column:
     ]
     if with_class:
         parts = parts[:2] + [F.col("recclass")] + parts[2:] + [F.col("recclass"), F.col("class_id").cast("string")]
-    return F.filter(F.array(*parts), lambda t: t.isNotNull())
+    return parts
+
+
+def term_texts(with_class: bool = False) -> Column:
+    """The non-null term texts of a record as an array."""
+    return F.array_compact(F.array(*term_columns(with_class)))
 
 
-def hashed_features(terms: Column, num_buckets: int = NUM_BUCKETS) -> Column:
-    """Term texts to sparse features: one ``(bucket, 1.0)`` pair per term."""
-    return F.transform(terms, lambda t: F.struct(md5_bucket(t, num_buckets).alias("bucket"), F.lit(1.0).alias("x")))
+def term_buckets(with_class: bool = False, num_buckets: int = NUM_BUCKETS) -> Column:
+    """The md5 bucket of every non-null term of a record as an array<int>."""
+    return F.array_compact(F.array(*[md5_bucket(t, num_buckets) for t in term_columns(with_class)]))
 
 
 def hashed_term_counts(landings: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Terms per (id, bucket) over all rows of the id: ``(id, bucket, n)``."""
-    terms = landings.select("id", F.explode(record_term_texts()).alias("t"))
-    return terms.groupBy("id", md5_bucket("t", num_buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    terms = landings.select("id", F.explode(term_buckets(num_buckets=num_buckets)).alias("bucket"))
+    return terms.groupBy("id", "bucket").agg(F.count(F.lit(1)).alias("n"))
 
 
 def labeled_records(landings: DataFrame, class_types: DataFrame) -> DataFrame:
@@ -84,20 +96,28 @@ def train_test_split(landings: DataFrame, threshold: str = TRAIN_70_THRESHOLD) -
     return ids.select("id", F.when(in_training_split("id", threshold), "train").otherwise("test").alias("part"))
 
 
+def _weights(df: DataFrame) -> Column:
+    return F.col("weights") if "weights" in df.columns else F.lit(None).cast("array<double>")
+
+
 def fit(train: DataFrame, num_buckets: int = NUM_BUCKETS, alpha: float = SMOOTHING) -> DataFrame:
-    """Fit from rows ``(label, features)``; return ``(label, bucket, log_prior, log_likelihood)``.
+    """Fit from rows ``(label, buckets[, weights])``.
 
-    One row per label seen in training and bucket ``0..num_buckets-1``.
+    Returns ``(label, bucket, log_prior, log_likelihood)``: one row per label
+    seen in training and bucket ``0..num_buckets-1``.
     """
-    per_label = train.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_c"),
-        F.sum(F.aggregate("features", F.lit(0.0), lambda acc, f: acc + f["x"])).alias("t_c"),
+    checkpoint_root(train.sparkSession)
+    with_row = F.concat(F.array(F.lit(_ROW_BUCKET)), F.col("buckets"))
+    ex = train.select("label", _weights(train).alias("w"), F.posexplode(with_row).alias("pos", "bucket"))
+    x = F.when(F.col("pos") == 0, F.lit(1.0)).otherwise(F.coalesce(F.element_at("w", F.col("pos")), F.lit(1.0)))
+    stats = ex.groupBy("label", "bucket").agg(F.sum(x).alias("s")).checkpoint()
+    per_label = stats.groupBy("label").agg(
+        F.sum(F.when(F.col("bucket") == _ROW_BUCKET, F.col("s"))).alias("n_c"),
+        F.coalesce(F.sum(F.when(F.col("bucket") != _ROW_BUCKET, F.col("s"))), F.lit(0.0)).alias("t_c"),
     )
     n_all = per_label.select(F.sum("n_c")).scalar()
     c_all = per_label.select(F.count(F.lit(1))).scalar()
-    terms = train.select("label", F.explode("features").alias("f")).groupBy("label", F.col("f.bucket").alias("bucket")).agg(
-        F.sum("f.x").alias("t_cj")
-    )
+    terms = stats.where(F.col("bucket") != _ROW_BUCKET).select("label", "bucket", F.col("s").alias("t_cj"))
     grid = per_label.select("label", "n_c", "t_c", F.explode(F.sequence(F.lit(0), F.lit(num_buckets - 1))).alias("bucket"))
     m = grid.join(terms, ["label", "bucket"], "left")
     return m.select(
@@ -110,72 +130,71 @@ def fit(train: DataFrame, num_buckets: int = NUM_BUCKETS, alpha: float = SMOOTHI
     )
 
 
-def _collect_model(model: DataFrame, num_buckets: int):
-    """Labels ascending, their priors and the flat label-major likelihood array."""
-    labels_df = model.select("label", "log_prior").distinct()
-    n_labels = labels_df.count()
+def collect_model(model: DataFrame, num_buckets: int):
+    """Labels ascending, priors and the labels x buckets likelihood matrix, or None when too large."""
+    n_labels = model.select("label").distinct().count()
     if n_labels * num_buckets > MAX_MODEL_CELLS:
         return None
-    rows = model.orderBy("label", "bucket").collect()
-    labels, priors, theta = [], [], []
-    for r in rows:
-        if not labels or labels[-1] != r["label"]:
-            labels.append(r["label"])
-            priors.append(r["log_prior"])
-        theta.append(r["log_likelihood"])
+    pdf = model.orderBy("label", "bucket").toPandas()
+    labels = pdf.label.drop_duplicates().to_numpy()
+    priors = pdf.groupby("label", sort=True).log_prior.first().to_numpy()
+    theta = pdf.log_likelihood.to_numpy().reshape(len(labels), num_buckets)
     return labels, priors, theta
 
 
-def _array_literal(values, element_type: str) -> Column:
-    """A constant array built from one JSON text.
+def _scorer(labels, priors, theta, has_weights: bool, out_cols):
+    theta_t = np.ascontiguousarray(theta.T)
 
-    One literal and one ``from_json`` keep the plan small however long the
-    array is; the optimizer folds it to a constant, so it is parsed once.
-    JSON number text written from Python floats reads back to the same doubles.
-    """
-    return F.from_json(F.lit(json.dumps([v for v in values])), f"array<{element_type}>")
+    def score(batches):
+        for pdf in batches:
+            lens = pdf["buckets"].map(len).to_numpy()
+            sums = np.zeros((len(pdf), len(labels)))
+            nonempty = lens > 0
+            if nonempty.any():
+                flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in pdf["buckets"][nonempty]])
+                contrib = theta_t[flat]
+                if has_weights:
+                    w = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["weights"][nonempty]])
+                    contrib = contrib * w[:, None]
+                offsets = (np.cumsum(lens) - lens)[nonempty]
+                sums[nonempty] = np.add.reduceat(contrib, offsets, axis=0)
+            scores = np.round(priors[None, :] + sums, 9)
+            out = pdf[out_cols].copy()
+            out["prediction"] = labels[np.argmax(scores, axis=1)].astype("int32")
+            yield out
+
+    return score
 
 
 def predict(model: DataFrame, rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Add ``prediction`` to rows with ``features``: top score rounded to 9 places, lowest label on ties."""
-    collected = _collect_model(model, num_buckets)
+    """Rows with ``buckets`` (and optional ``weights``) plus ``prediction``; feature columns dropped."""
+    out_cols = [c for c in rows.columns if c not in ("buckets", "weights")]
+    collected = collect_model(model, num_buckets)
     if collected is None:
-        return _predict_by_join(model, rows)
+        return _predict_by_join(model, rows).select(*out_cols, "prediction")
     labels, priors, theta = collected
-    if not labels:
-        return rows.withColumn("prediction", F.lit(None).cast("int"))
-    theta_arr = _array_literal(theta, "double")
-    prior_arr = _array_literal(priors, "double")
-    label_arr = _array_literal(labels, "int")
-
-    def score(c):
-        s = F.aggregate(
-            "features",
-            F.lit(0.0),
-            lambda acc, f: acc + f["x"] * F.element_at(theta_arr, c * num_buckets + f["bucket"] + 1),
-        )
-        return F.round(F.element_at(prior_arr, c + 1) + s, 9)
-
-    scores = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)), score)
-    return (
-        rows.withColumn("_scores", scores)
-        .withColumn("prediction", F.element_at(label_arr, F.array_position("_scores", F.array_max("_scores")).cast("int")))
-        .drop("_scores")
-    )
+    if len(labels) == 0:
+        return rows.select(*out_cols, F.lit(None).cast("int").alias("prediction"))
+    schema = StructType([f for f in rows.schema.fields if f.name in out_cols] + [StructField("prediction", IntegerType())])
+    fn = _scorer(labels, priors, theta, "weights" in rows.columns, out_cols)
+    return rows.mapInPandas(fn, schema)
 
 
 def _predict_by_join(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """Exact scoring for large models: row terms joined to the model on bucket.
+    """Exact scoring for large models: row terms joined to the model on the bucket.
 
     Every row is expanded to one row per label (the label list is collected;
-    the model was too large to inline, not the label set), the row's terms
-    are joined to the model on (label, bucket), and the best label per row is
-    kept with a window ranked by score then label.
+    the model was too large to ship, not the label set), the row's terms are
+    joined to the model on (label, bucket), and the best label per row is kept
+    with a window ranked by score then label.
     """
     labels = [r["label"] for r in model.select("label").distinct().orderBy("label").collect()]
     priors = model.select("label", "log_prior").distinct()
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    terms = keyed.select("_row", F.explode("features").alias("f")).select("_row", "f.bucket", "f.x")
+    w = _weights(keyed)
+    terms = keyed.select("_row", w.alias("w"), F.posexplode("buckets").alias("pos", "bucket")).select(
+        "_row", "bucket", F.coalesce(F.element_at("w", F.col("pos") + 1), F.lit(1.0)).alias("x")
+    )
     parts = terms.join(model.select("label", "bucket", "log_likelihood"), "bucket").groupBy("_row", "label").agg(
         F.sum(F.col("x") * F.col("log_likelihood")).alias("s")
     )
@@ -185,9 +204,9 @@ def _predict_by_join(model: DataFrame, rows: DataFrame) -> DataFrame:
         .join(parts, ["_row", "label"], "left")
         .select("_row", "label", F.round(F.col("log_prior") + F.coalesce(F.col("s"), F.lit(0.0)), 9).alias("score"))
     )
-    w = Window.partitionBy("_row").orderBy(F.col("score").desc(), F.col("label").asc())
-    best = scored.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).select(
-        "_row", F.col("label").alias("prediction")
+    win = Window.partitionBy("_row").orderBy(F.col("score").desc(), F.col("label").asc())
+    best = scored.withColumn("_rk", F.row_number().over(win)).where(F.col("_rk") == 1).select(
+        "_row", F.col("label").cast("int").alias("prediction")
     )
     return keyed.join(best, "_row").drop("_row")
 

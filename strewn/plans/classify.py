@@ -50,8 +50,8 @@ SELECT DISTINCT id, CASE WHEN substr(md5('11:' || CAST(id AS VARCHAR)), 1, 8) <
 
 def _labeled_features(spark: SparkSession, tables_dir: str, all_columns: bool = False) -> DataFrame:
     lab = NB.labeled_records(tables.landings(spark, tables_dir), tables.class_types(spark, tables_dir))
-    feats = NB.hashed_features(NB.record_term_texts(with_class=all_columns))
-    return lab.select("id", "label", feats.alias("features"), in_training_split("id").alias("train"))
+    buckets = NB.term_buckets(with_class=all_columns)
+    return lab.select("id", "label", buckets.alias("buckets"), in_training_split("id").alias("train"))
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, all_columns: bool = False):
@@ -61,7 +61,7 @@ def _fit_and_score(spark: SparkSession, tables_dir: str, all_columns: bool = Fal
     path = new_work_dir(spark, "naive-bayes-model")
     store.write_records(model, path)
     model = spark.read.parquet(path)
-    test = rows.where(~F.col("train"))
+    test = rows.where(~F.col("train")).select("id", "label", "buckets")
     return train, model, NB.predict(model, test)
 
 
@@ -117,12 +117,12 @@ def region_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     specified and its degenerate result is expected.
     """
     pts = region_labeled_points(spark, tables_dir)
-    feats = F.array(F.struct(F.lit(0).alias("bucket"), F.col("feature").alias("x")))
+    buckets, weights = F.array(F.lit(0)).alias("buckets"), F.array(F.col("feature")).alias("weights")
     train = pts.where(in_training_split(F.col("label").cast("int"), TRAIN_60_THRESHOLD)).select(
-        F.col("label").cast("int").alias("label"), feats.alias("features")
+        F.col("label").cast("int").alias("label"), buckets, weights
     )
     model = NB.fit(train, num_buckets=1)
-    test = tables.labeled_points(spark, tables_dir).select("label", "feature", feats.alias("features"))
+    test = tables.labeled_points(spark, tables_dir).select("label", "feature", buckets, weights)
     scored = NB.predict(model, test, num_buckets=1).withColumn("prediction", F.col("prediction").cast("double"))
     acc = scored.select(F.try_divide(F.count_if(F.col("prediction") == F.col("label")), F.count(F.lit(1)))).scalar()
     return scored.select("label", "feature", "prediction", acc.cast("double").alias("accuracy"))

@@ -166,12 +166,12 @@ def test_naive_bayes_predictions_match_closed_form(spark, sf001):
     pred = classify.naive_bayes_predict(spark, sf001).toPandas()
     hashed = spark.read.parquet(f"{sf001}/landings.parquet")
     lab = naive_bayes.labeled_records(hashed, tables.class_types(spark, sf001))
-    feats = lab.select("id", naive_bayes.hashed_features(naive_bayes.record_term_texts()).alias("f")).toPandas()
+    feats = lab.select("id", naive_bayes.term_buckets().alias("f")).toPandas()
     by_id = {}
     for r in feats.itertuples():
         x = np.zeros(500)
-        for f in r.f:
-            x[f["bucket"]] += 1
+        for b in r.f:
+            x[b] += 1
         scores = np.round(prior + theta @ x, 9)
         by_id.setdefault(r.id, set()).add(labels[int(np.argmax(scores))])
     assert all(p.prediction in by_id[p.id] for p in pred.itertuples())
@@ -179,8 +179,8 @@ def test_naive_bayes_predictions_match_closed_form(spark, sf001):
 
 def test_naive_bayes_uses_labels_not_indexes(spark):
     # Made-up training rows with labels 5, 7 and 31 on separate buckets.
-    rows = [(5, [(0, 3.0)]), (7, [(1, 3.0)]), (31, [(2, 3.0)])]
-    df = spark.createDataFrame(rows, "label int, features array<struct<bucket:int,x:double>>")
+    rows = [(5, [0], [3.0]), (7, [1], [3.0]), (31, [2], [3.0])]
+    df = spark.createDataFrame(rows, "label int, buckets array<int>, weights array<double>")
     model = naive_bayes.fit(df, num_buckets=3)
     got = [r.prediction for r in naive_bayes.predict(model, df, num_buckets=3).collect()]
     assert got == [5, 7, 31]
