@@ -50,17 +50,26 @@ def read_decimal(text) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+# A location text: optional blanks, a plain decimal, blanks, one comma,
+# blanks, a plain decimal, blanks.  Group 1 is the latitude, group 2 the longitude.
+LOCATION_PATTERN = (
+    r"^ *([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)) *, *([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)) *$"
+)
+
+
 def parse_location(text="location") -> Column:
     """Parse ``"lat,lon"`` text into ``struct<lat double, lon double>``.
 
-    The text is trimmed and must hold exactly one comma; both sides, trimmed,
-    must be plain decimals forming a valid point.  Anything else gives null.
+    The text, trimmed, must hold exactly one comma with a plain decimal on
+    each side (blanks around the comma allowed) forming a valid point;
+    anything else gives null.  One anchored pattern with two groups does the
+    split and the number check together, so the expression stays cheap even
+    where the optimizer copies it into a pushed-down filter.
     """
-    parts = F.split(F.trim(_col(text)), ",", -1)
-    lat = read_decimal(F.get(parts, 0))
-    lon = read_decimal(F.get(parts, 1))
-    ok = (F.size(parts) == 2) & is_valid_point(lat, lon)
-    return F.when(ok, F.struct(lat.alias("lat"), lon.alias("lon")))
+    t = _col(text)
+    lat = F.regexp_extract(t, LOCATION_PATTERN, 1).try_cast("double")
+    lon = F.regexp_extract(t, LOCATION_PATTERN, 2).try_cast("double")
+    return F.when(is_valid_point(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
 def with_parsed_point(df, text="location", lat_name="point_lat", lon_name="point_lon"):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from strewn.functions.text import class_text, in_year_range
 from strewn.operators.counts import parsed_points
+from strewn.session import checkpoint_root
 
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10000
@@ -75,7 +76,10 @@ def approx_frequent_points(landings: DataFrame, share: float = HEAVY_SHARE, coun
     sketches = pts.mapInPandas(_misra_gries(counters), "lat double, lon double, c long")
     merged = sketches.groupBy("lat", "lon").agg(F.sum("c").alias("est"))
     slack = 1.0 / (counters + 1)
-    candidates = merged.where(F.col("est") >= F.lit((share - slack) * total)).select("lat", "lon")
+    # The candidates are few; checkpointing them runs the sketch pass once for
+    # both the size check and the exact recount.
+    checkpoint_root(landings.sparkSession)
+    candidates = merged.where(F.col("est") >= F.lit((share - slack) * total)).select("lat", "lon").checkpoint()
     cand = candidates
     if share > slack:
         # Estimates never exceed true counts, so at most 1 / (share - slack)

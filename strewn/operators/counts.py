@@ -154,13 +154,14 @@ def yearly_report(landings: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
 
 
 def parsed_points(landings: DataFrame, keep=("id",)) -> DataFrame:
-    """Rows with their parsed location point as ``lat`` / ``lon`` (rows without one dropped)."""
-    p = parse_location("location")
-    return (
-        landings.select(*keep, p.alias("_p"))
-        .where(F.col("_p").isNotNull())
-        .select(*keep, F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
-    )
+    """Rows with their parsed location point as ``lat`` / ``lon`` (rows without one dropped).
+
+    The point is wrapped in a one-element array with nulls removed and
+    expanded with ``inline``: rows without a point expand to nothing, and the
+    parse runs once per row instead of being copied into a pushed-down filter.
+    """
+    parsed = landings.select(*keep, parse_location("location").alias("_p"))
+    return parsed.select(*keep, F.inline(F.array_compact(F.array("_p"))))
 
 
 def location_parse(landings: DataFrame) -> DataFrame:
