@@ -59,3 +59,30 @@ def import_date_text(year="year") -> Column:
     """The import file's date layout for a year: ``01/01/YYYY 12:00:00 AM``."""
     y = _col(year)
     return F.when(y.isNotNull(), F.concat(F.lit("01/01/"), F.lpad(y.cast("string"), 4, "0"), F.lit(" 12:00:00 AM")))
+
+
+def field_or_default(fields, key: str, default: str = "") -> Column:
+    """A field of a name-to-text map, or ``default`` when the field is absent."""
+    return F.coalesce(F.try_element_at(_col(fields), F.lit(key)), F.lit(default))
+
+
+def _quote(sep: str) -> str:
+    """A regular expression matching ``sep`` literally."""
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
+
+
+def token_explode(text, sep: str) -> Column:
+    """One row per token of ``text`` split on the literal separator ``sep``.
+
+    Tokens follow the usual split rules of the JVM: trailing empty tokens are
+    dropped, so ``'a;;'`` gives ``a`` and ``';;'`` gives nothing, while the
+    empty text gives one empty token.  A null text gives no rows.
+    """
+    t = _col(text)
+    trimmed = F.regexp_replace(t, "(" + _quote(sep) + ")+$", "")
+    tokens = (
+        F.when(t == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, _quote(sep), -1))
+    )
+    return F.explode(tokens)

@@ -67,6 +67,14 @@ def in_box(box: Box, lat="lat", lon="lon") -> Column:
     return is_valid_point(lat, lon) & lat_ok & lon_ok
 
 
+def filtered_search(df: DataFrame, *filters: Column) -> DataFrame:
+    """Rows matching every filter; with no filter, every row (``match_all``)."""
+    cond = F.lit(True)
+    for f in filters:
+        cond = cond & f
+    return df.where(cond)
+
+
 def landings_in_box(landings: DataFrame, box: Box = SAVED_BOX) -> DataFrame:
     """Rows whose point lies in the box, edges included."""
     return landings.where(in_box(box))

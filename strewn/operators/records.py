@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strewn.sources.store import sql_over_view
 from strewn.sources.tables import LANDINGS_COLUMNS, RECORD_COLUMNS
 
 # The nine record fields besides the id.
@@ -140,15 +141,21 @@ def last_by_key(df: DataFrame, key: str, order, columns) -> DataFrame:
     ).select(*columns)
 
 
-def location_preview(landings: DataFrame, n: int = 400) -> DataFrame:
+# Preview lines of the first records by id, as SQL over a view of the store.
+LOCATION_PREVIEW_QUERY = """
+SELECT id, concat('location: ', coalesce(location, 'null')) AS line
+FROM {view} ORDER BY id LIMIT {n}
+"""
+
+
+def location_preview(landings: DataFrame, n: int = 400, view: str = "landings_preview") -> DataFrame:
     """The ``n`` rows with the smallest id, each as ``'location: <text>'``.
 
-    ``orderBy(...).limit(n)`` plans as a top-k (``TakeOrderedAndProject``):
-    each task keeps its own ``n`` smallest rows, so only ``n`` rows per task
-    move, whatever the table size.
+    Run as SQL over a temporary view.  ``ORDER BY ... LIMIT n`` plans as a
+    top-k (``TakeOrderedAndProject``): each task keeps its own ``n`` smallest
+    rows, so only ``n`` rows per task move, whatever the table size.
     """
-    line = F.concat(F.lit("location: "), F.coalesce(F.col("location"), F.lit("null")))
-    return landings.select("id", line.alias("line")).orderBy("id").limit(n)
+    return sql_over_view(landings.select("id", "location"), view, LOCATION_PREVIEW_QUERY.format(view=view, n=int(n)))
 
 
 def search_page(matches: DataFrame, page_size: int = 50, after=None, columns=("id", "name", "year", "imported_at")) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.operators.records import last_by_key, location_preview
-from strewn.session import new_work_dir
+from strewn.session import checkpoint_root, new_work_dir
 from strewn.sources import lines as L
 from strewn.sources import store, tables
 
@@ -74,19 +74,32 @@ class ImportResult:
     preview: DataFrame
 
 
-def validate(lines: DataFrame) -> DataFrame:
-    return L.validate_lines(lines)
+IMPORT_MODES = ("quarantine", "drop", "strict")
 
 
-def import_lines(lines: DataFrame, store_path: str, quarantine_path: str, preview_rows: int = 400) -> ImportResult:
-    """Validate lines, quarantine the bad ones, append the good ones to the store.
+def import_lines(
+    lines: DataFrame, store_path: str, quarantine_path: str | None, preview_rows: int = 400, mode: str = "quarantine"
+) -> ImportResult:
+    """Validate lines and append the good ones to the store.
 
-    The validated lines are checkpointed once (to the shared checkpoint
-    folder) so that the quarantine and store writes and the count read the
-    same parse and the raw text is scanned once.
+    ``mode`` says what happens to bad lines: ``quarantine`` writes them with
+    their reason to ``quarantine_path``; ``drop`` leaves them out; ``strict``
+    raises before anything is written, naming a few of them.  The validated
+    lines are checkpointed once (to the shared checkpoint folder) so that the
+    writes and the count read the same parse and the raw text is scanned once.
     """
+    if mode not in IMPORT_MODES:
+        raise ValueError(f"mode must be one of {IMPORT_MODES}, not {mode!r}")
+    checkpoint_root(lines.sparkSession)
     checked = L.validate_lines(lines).checkpoint()
-    store.write_records(L.rejected_lines(checked), quarantine_path, mode="append")
+    rejected = L.rejected_lines(checked)
+    if mode == "strict":
+        bad = rejected.limit(5).collect()
+        if bad:
+            shown = "; ".join(f"{r.file_name}:{r.line_no} {r.reason}" for r in bad)
+            raise ValueError(f"import rejected lines, for example: {shown}")
+    elif mode == "quarantine":
+        store.write_records(rejected, quarantine_path, mode="append")
     accepted = L.accepted_records(checked)
     store.write_records(accepted, store_path, mode="append")
     written = lines.sparkSession.read.parquet(store_path)

@@ -128,3 +128,13 @@ def schema_report(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     rows = [(i + 1, f.name, f.dataType.simpleString(), bool(f.nullable)) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+
+
+def sql_over_view(df: DataFrame, view: str, query: str) -> DataFrame:
+    """Register ``df`` as a temporary view named ``view`` and run ``query`` on it.
+
+    Catalyst plans the SQL together with ``df``'s own plan, so filters and
+    projections in the query still reach the scan.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)

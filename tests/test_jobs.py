@@ -304,3 +304,30 @@ def test_windowed_counts_drop_only_late_reports(spark, sf001):
     assert got.n.sum() <= len(rep)
     for r in got.itertuples():
         assert r.n <= exact[pd.Timestamp(r.window_start).tz_localize("UTC")]
+
+
+def test_import_modes(spark):
+    # Made-up lines: one good, one with a bad mass.
+    good = "Alpha 1;Valid;L6;12.50;Found;05/01/1880 12:00:00 AM;7;10.500000;20.250000;10.500000, 20.250000"
+    df = spark.createDataFrame([("f", 1, good), ("f", 2, good.replace("12.50", "n/a"))], "file_name string, line_no bigint, value string")
+    work = tempfile.mkdtemp(prefix="strewn-modes-")
+    with pytest.raises(ValueError, match="bad number"):
+        imports.import_lines(df, f"{work}/strict", None, mode="strict")
+    res = imports.import_lines(df, f"{work}/drop", None, mode="drop")
+    assert res.accepted == 1 and not os.path.exists(f"{work}/strict")
+    res = imports.import_lines(df, f"{work}/q", f"{work}/quarantine")
+    assert res.accepted == 1 and spark.read.parquet(f"{work}/quarantine").count() == 1
+    assert res.preview.count() == 1 and res.schema.count() == 12
+
+
+def test_small_helpers(spark):
+    from strewn.functions.text import field_or_default, token_explode
+    from strewn.operators.geo import filtered_search
+
+    df = spark.createDataFrame([("a;b;;",), ("",), (";;",), (None,)], "t string")
+    toks = [r.x for r in df.select(token_explode("t", ";").alias("x")).collect()]
+    assert toks == ["a", "b", ""]
+    m = spark.createDataFrame([({"name": "x"},)], "m map<string,string>")
+    r = m.select(field_or_default("m", "name").alias("a"), field_or_default("m", "mass").alias("b")).first()
+    assert (r.a, r.b) == ("x", "")
+    assert filtered_search(df).count() == 4 and filtered_search(df, df.t == "").count() == 1
