@@ -136,21 +136,28 @@ def yearly_report(landings: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
     """Total, per-year and per-class-character counts in one long table.
 
     Rows are ``(measure, value, n)`` with measure ``total``, ``year`` or
-    ``class_char``.  All three come from one pre-aggregate by (year, class):
-    the scan and its shuffle run once and the three branches reuse them.
+    ``class_char``.  One scan feeds one aggregate over the grouping sets
+    (year), (class) and () with partial aggregation; each output row then
+    becomes its report rows (a class row one row per character) and a last,
+    small aggregate adds up the characters.  The plan is a single line of
+    stages: nothing is scanned or shuffled twice.
     """
-    base = counts_by_year_and_class(landings, lo, hi)
-    total = base.agg(F.sum("n").cast("bigint").alias("n")).select(
-        F.lit("total").alias("measure"), F.lit(None).cast("string").alias("value"), "n"
+    rows = in_report_years(landings.select("year", "recclass"), lo, hi).select(
+        "year", class_text("recclass").alias("recclass")
     )
-    by_year = base.groupBy("year").agg(F.sum("n").cast("bigint").alias("n")).select(
-        F.lit("year").alias("measure"), F.col("year").cast("string").alias("value"), "n"
+    sets = rows.groupingSets([["year"], ["recclass"], []], "year", "recclass").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g")
     )
-    by_class = base.groupBy("recclass").agg(F.sum("n").alias("n"))
-    chars = char_counts_from_class_counts(by_class).select(
-        F.lit("class_char").alias("measure"), F.col("ch").alias("value"), "n"
+    entry = F.struct(F.lit(None).cast("string").alias("measure"), F.lit(None).cast("string").alias("value"))
+    entries = (
+        F.when(F.col("g") == 3, F.array(F.struct(F.lit("total").alias("measure"), F.lit(None).cast("string").alias("value"))))
+        .when(F.col("g") == 1, F.array(F.struct(F.lit("year").alias("measure"), F.col("year").cast("string").alias("value"))))
+        .otherwise(
+            F.transform(characters("recclass"), lambda ch: F.struct(F.lit("class_char").alias("measure"), ch.alias("value")))
+        )
     )
-    return total.unionByName(by_year).unionByName(chars)
+    report = sets.select("n", F.inline(F.coalesce(entries, F.array(entry))))
+    return report.groupBy("measure", "value").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def parsed_points(landings: DataFrame, keep=("id",)) -> DataFrame:
