@@ -190,7 +190,10 @@ def _predict_by_join(model: DataFrame, rows: DataFrame) -> DataFrame:
     """
     labels = [r["label"] for r in model.select("label").distinct().orderBy("label").collect()]
     priors = model.select("label", "log_prior").distinct()
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
+    # The row key is fixed by a checkpoint so that every branch below, and any
+    # task rerun after a lost executor, sees the same key for the same row.
+    checkpoint_root(rows.sparkSession)
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     w = _weights(keyed)
     terms = keyed.select("_row", w.alias("w"), F.posexplode("buckets").alias("pos", "bucket")).select(
         "_row", "bucket", F.coalesce(F.element_at("w", F.col("pos") + 1), F.lit(1.0)).alias("x")

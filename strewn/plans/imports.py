@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.operators.records import last_by_key, location_preview
-from strewn.session import checkpoint_root, new_work_dir
+from strewn.session import new_work_dir
 from strewn.sources import lines as L
 from strewn.sources import store, tables
 
@@ -84,14 +84,16 @@ def import_lines(
 
     ``mode`` says what happens to bad lines: ``quarantine`` writes them with
     their reason to ``quarantine_path``; ``drop`` leaves them out; ``strict``
-    raises before anything is written, naming a few of them.  The validated
-    lines are checkpointed once (to the shared checkpoint folder) so that the
-    writes and the count read the same parse and the raw text is scanned once.
+    raises before anything is written, naming a few of them.
+
+    Each output re-reads and re-parses the raw lines rather than keeping a
+    copy of the parse: parsing is a few string operations per line, cheaper
+    than writing and reading back the whole input, and the lines are
+    immutable files, so every pass sees the same rows.
     """
     if mode not in IMPORT_MODES:
         raise ValueError(f"mode must be one of {IMPORT_MODES}, not {mode!r}")
-    checkpoint_root(lines.sparkSession)
-    checked = L.validate_lines(lines).checkpoint()
+    checked = L.validate_lines(lines)
     rejected = L.rejected_lines(checked)
     if mode == "strict":
         bad = rejected.limit(5).collect()

@@ -137,10 +137,20 @@ def test_first_pages_are_the_smallest_matching_ids(spark, sf001):
         got = pages[pages.search_id == sid].sort_values("rank").id.tolist()
         assert got == want
     years = pd.read_parquet(f"{sf001}/landings.parquet", columns=["id", "year"])
+    invalid = {r.search_id for r in P.invalid_saved_searches(spark, sf001).collect()}
+    checked = 0
     for r in _searches(sf001).itertuples():
+        got = pages[pages.search_id == r.search_id].sort_values("rank").id.tolist()
         if r.kind == "match_all":
-            got = pages[pages.search_id == r.search_id].sort_values("rank").id.tolist()
             assert got == sorted(years.id)[: sizes[r.search_id]]
+        elif r.kind == "range" and r.search_id not in invalid:
+            y = years.dropna(subset=["year"])
+            lo = -(10**9) if pd.isna(r.year_from) else r.year_from
+            hi = 10**9 if pd.isna(r.year_to) else r.year_to
+            want = sorted(y[(y.year >= lo) & (y.year <= hi)].id)[: sizes[r.search_id]]
+            assert got == want
+            checked += 1
+    assert checked > 0
 
 
 def test_invalid_searches_reasons(spark):
