@@ -66,19 +66,23 @@ def _fit_and_score(spark: SparkSession, tables_dir: str, all_columns: bool = Fal
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms per (id, md5 bucket) over all rows of each id: the class classifier's features."""
     return NB.hashed_term_counts(tables.landings(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct id's side of the reproducible 70/30 md5 split."""
     return NB.train_test_split(tables.landings(spark, tables_dir))
 
 
 def naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Naive Bayes class model: log prior and log likelihood per (label, bucket)."""
     rows = _labeled_features(spark, tables_dir)
     return NB.fit(rows.where(F.col("train")))
 
 
 def naive_bayes_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and true class of every tested record."""
     _, _, scored = _fit_and_score(spark, tables_dir)
     return scored.select("id", "label", "prediction")
 

@@ -25,11 +25,13 @@ def _fit(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K):
 
 
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster centres and sizes of a k = 3 fit on all parsed landing points."""
     landings, centres = _fit(spark, tables_dir)
     return K.cluster_summary(K.weighted_points(landings), centres).select("cluster", "center_lat", "center_lon", "n")
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres of a k = 3 fit and the sum of squared distances to the nearest one."""
     landings, centres = _fit(spark, tables_dir)
     return K.cost(K.weighted_points(landings), centres).select(
         F.lit(len(centres)).alias("k"),
@@ -40,17 +42,20 @@ def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its parsed point and nearest cluster (null without a point)."""
     landings, centres = _fit(spark, tables_dir)
     rows = with_parsed_point(landings.select("id", "location")).select("id", "point_lat", "point_lon")
     return K.assign(rows, centres)
 
 
 def cluster_member_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster, its size and its first 1000 points in (lat, lon) order, flattened."""
     landings, centres = _fit(spark, tables_dir)
     return K.member_lists(K.weighted_points(landings), centres, K.MEMBER_CAP)
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of k-means fits for k from 2 to 8, to choose k; written and read back."""
     landings = tables.landings(spark, tables_dir)
     with K.PersistedPoints(landings) as pts:
         sweep = K.k_sweep(pts, range(2, 9))

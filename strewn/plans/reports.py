@@ -22,26 +22,32 @@ def yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_char_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each class-name character over records of 1700-2050."""
     return counts.class_char_counts(tables.landings(spark, tables_dir))
 
 
 def counts_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per exact class text for 1700-2050."""
     return counts.counts_by_class(tables.landings(spark, tables_dir))
 
 
 def counts_by_year_and_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per (year, exact class text) for 1700-2050."""
     return counts.counts_by_year_and_class(tables.landings(spark, tables_dir))
 
 
 def location_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's location text with its parsed point (nulls when invalid)."""
     return counts.location_parse(tables.landings(spark, tables_dir))
 
 
 def point_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per distinct parsed point."""
     return counts.point_frequencies(tables.landings(spark, tables_dir))
 
 
 def repeated_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed points shared by two or more records, with their counts."""
     return counts.repeated_points(tables.landings(spark, tables_dir))
 
 
@@ -66,24 +72,30 @@ def landings_within_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (record, world region containing its point) pair."""
     return geo.landing_regions(tables.landings(spark, tables_dir))
 
 
 def counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per world region, closed boxes, empty regions as 0."""
     return geo.counts_by_region(tables.landings(spark, tables_dir))
 
 
 def counts_by_region_half_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per world region with half-open boxes, one region per point."""
     return geo.counts_by_region(tables.landings(spark, tables_dir), half_open=True)
 
 
 def region_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per (world region, year) for 1700-2050."""
     return geo.region_year_counts(tables.landings(spark, tables_dir))
 
 
 def region_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per (world region, exact class text)."""
     return geo.region_class_counts(tables.landings(spark, tables_dir))
 
 
 def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per 10 x 10 degree grid cell."""
     return geo.grid_cell_counts(tables.landings(spark, tables_dir), 10)

@@ -36,14 +36,17 @@ def landings_export_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_export_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record as its id and a map of its present fields as text."""
     return store.export_field_maps(tables.landings(spark, tables_dir))
 
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, type and nullability of every store column."""
     return store.schema_report(tables.landings(spark, tables_dir))
 
 
 def location_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'location: ...' lines of the 400 records with the smallest ids."""
     return records.location_preview(tables.landings(spark, tables_dir), 400)
 
 
@@ -54,10 +57,12 @@ def search_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landings_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current row of every record id."""
     return records.latest_by_id(tables.landings(spark, tables_dir))
 
 
 def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids written more than once, with row and distinct-version counts."""
     return records.duplicate_records_report(tables.landings(spark, tables_dir))
 
 
@@ -70,20 +75,25 @@ def landings_upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_types_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class dictionary: exact class text and hand-assigned id."""
     return tables.class_types(spark, tables_dir).select("type", "class_id")
 
 
 def labeled_points_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled one-feature rows that score the region classifier."""
     return tables.labeled_points(spark, tables_dir).select("label", "feature")
 
 
 def landings_with_class_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose class text matches a dictionary entry exactly, with its id."""
     return classes.with_class_id(tables.landings(spark, tables_dir), tables.class_types(spark, tables_dir))
 
 
 def unmatched_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class texts with no exact dictionary entry, with their record counts."""
     return classes.unmatched_classes(tables.landings(spark, tables_dir), tables.class_types(spark, tables_dir))
 
 
 def class_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct class texts numbered from 1 in code-point order."""
     return classes.class_index(tables.landings(spark, tables_dir))

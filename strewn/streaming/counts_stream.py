@@ -26,16 +26,19 @@ def _start(df: DataFrame, out_path: str, checkpoint: str, available_now: bool =
 
 
 def start_year_counts(spark: SparkSession, source_path: str, out_path: str, checkpoint: str, max_files_per_trigger=None, lo=1700, hi=2050, available_now=True):
+    """Start the running per-year count of a landings stream; returns the query."""
     rows = tables.read_table_stream(spark, source_path, "landings", max_files_per_trigger)
     counts = rows.select("year").where(in_year_range("year", lo, hi)).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, out_path, checkpoint, available_now)
 
 
 def read_year_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current per-year counts written by the running count."""
     return latest_per_key(spark, out_path, ["year"]).select(F.col("year").cast("int"), F.col("n").cast("bigint"))
 
 
 def start_region_counts(spark: SparkSession, source_path: str, out_path: str, checkpoint: str, max_files_per_trigger=None, available_now=True):
+    """Start the running per-region count of a landings stream; returns the query."""
     rows = tables.read_table_stream(spark, source_path, "landings", max_files_per_trigger)
     counts = rows.select(F.explode(region_ids()).alias("region_id")).groupBy("region_id").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, out_path, checkpoint, available_now)
