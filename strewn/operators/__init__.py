@@ -1,0 +1 @@
+"""Operators on DataFrames: counts, geo filters and regions, joins, merges, searches, sketches, models."""

@@ -1,0 +1 @@
+"""Whole jobs, each a function ``(spark, tables_dir) -> DataFrame``."""
