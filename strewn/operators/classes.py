@@ -24,6 +24,13 @@ WHERE NOT EXISTS (SELECT 1 FROM class_types t WHERE t.type = l.recclass)
 GROUP BY recclass
 """
 
+LANDINGS_WITH_CLASS_INDEX_SQL = """
+SELECT l.*, i.class_index FROM landings l JOIN (
+  SELECT recclass, (row_number() OVER (ORDER BY recclass COLLATE "C"))::INTEGER AS class_index
+  FROM (SELECT DISTINCT recclass FROM landings WHERE recclass IS NOT NULL)
+) i USING (recclass)
+"""
+
 CLASS_INDEX_SQL = """
 SELECT recclass, (row_number() OVER (ORDER BY recclass COLLATE "C"))::INTEGER AS class_index
 FROM (SELECT DISTINCT recclass FROM landings WHERE recclass IS NOT NULL)
@@ -55,3 +62,13 @@ def class_index(landings: DataFrame) -> DataFrame:
     """Number the distinct non-null class texts from 1 in code-point order."""
     distinct = landings.where(F.col("recclass").isNotNull()).select("recclass").distinct()
     return global_rank(distinct, "recclass", "class_index")
+
+
+def with_class_index(landings: DataFrame) -> DataFrame:
+    """Every record with a class, with its class's alphabetical index from 1.
+
+    The index is built from the distinct classes; it is broadcast after its
+    size is checked, otherwise joined by a shuffle on the class.
+    """
+    index = bounded_broadcast(class_index(landings))
+    return landings.join(index, "recclass", "inner").select(*landings.columns, "class_index")

@@ -97,3 +97,8 @@ def unmatched_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct class texts numbered from 1 in code-point order."""
     return classes.class_index(tables.landings(spark, tables_dir))
+
+
+def landings_with_class_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a class, each with its class's alphabetical index from 1."""
+    return classes.with_class_index(tables.landings(spark, tables_dir))

@@ -25,6 +25,7 @@ CASES = {
     "landings_with_class_id": (store_jobs.landings_with_class_id, classes.LANDINGS_WITH_CLASS_ID_SQL),
     "unmatched_classes": (store_jobs.unmatched_classes, classes.UNMATCHED_CLASSES_SQL),
     "class_index": (store_jobs.class_index, classes.CLASS_INDEX_SQL),
+    "landings_with_class_index": (store_jobs.landings_with_class_index, classes.LANDINGS_WITH_CLASS_INDEX_SQL),
     "landings_import": (imports.landings_import, imports.IMPORT_ACCEPTED_SQL),
     "import_validation_summary": (imports.import_validation_summary, imports.IMPORT_SUMMARY_SQL),
     "named_schema_import": (imports.named_schema_import, imports.NAMED_SCHEMA_SQL),
