@@ -41,19 +41,25 @@ def approx_distinct_points(landings: DataFrame, lo: int = 1700, hi: int = 2050,
 
 
 def _misra_gries(k: int):
+    """Per-partition sketch: at most ``k`` (lat, lon, count) rows, plus one row
+    with null lat / lon carrying the partition's number of points."""
+
     def summarise(batches):
         counts = None
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             c = pdf.groupby(["lat", "lon"], sort=False).size()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 4 * k:
                 counts = _shrink(counts, k)
-        if counts is None or len(counts) == 0:
-            return
-        counts = _shrink(counts, k)
-        out = counts.reset_index()
-        out.columns = ["lat", "lon", "c"]
-        yield out.astype({"lat": "float64", "lon": "float64", "c": "int64"})
+        if counts is not None and len(counts):
+            out = _shrink(counts, k).reset_index()
+            out.columns = ["lat", "lon", "c"]
+            yield out.astype({"lat": "float64", "lon": "float64", "c": "int64"})
+        yield pd.DataFrame({"lat": [None], "lon": [None], "c": [rows]}).astype(
+            {"lat": "float64", "lon": "float64", "c": "int64"}
+        )
 
     return summarise
 
@@ -70,16 +76,18 @@ def _shrink(counts: "pd.Series", k: int) -> "pd.Series":
 def approx_frequent_points(landings: DataFrame, share: float = HEAVY_SHARE, counters: int = SKETCH_COUNTERS) -> DataFrame:
     """Parsed points holding at least ``share`` of the rows with a point: ``(lat, lon, n)``."""
     pts = parsed_points(landings, keep=())
-    total = pts.select(F.count(F.lit(1))).first()[0]
+    checkpoint_root(landings.sparkSession)
+    # Sketches merged per point; the null point holds the number of points.
+    # The merged table is small and checkpointed, so the sketch pass runs once.
+    sketches = pts.mapInPandas(_misra_gries(counters), "lat double, lon double, c long")
+    merged = sketches.groupBy("lat", "lon").agg(F.sum("c").alias("est")).checkpoint()
+    total = merged.where(F.col("lat").isNull()).select("est").first()[0] or 0
     if total == 0:
         return pts.select("lat", "lon", F.lit(0).cast("bigint").alias("n")).limit(0)
-    sketches = pts.mapInPandas(_misra_gries(counters), "lat double, lon double, c long")
-    merged = sketches.groupBy("lat", "lon").agg(F.sum("c").alias("est"))
     slack = 1.0 / (counters + 1)
-    # The candidates are few; checkpointing them runs the sketch pass once for
-    # both the size check and the exact recount.
-    checkpoint_root(landings.sparkSession)
-    candidates = merged.where(F.col("est") >= F.lit((share - slack) * total)).select("lat", "lon").checkpoint()
+    candidates = merged.where(F.col("lat").isNotNull() & (F.col("est") >= F.lit((share - slack) * total))).select(
+        "lat", "lon"
+    )
     cand = candidates
     if share > slack:
         # Estimates never exceed true counts, so at most 1 / (share - slack)
