@@ -240,3 +240,18 @@ def test_region_counts_and_cells_match_sql(spark, request, which):
     assert dist == int((_hav(90.0, 30.0, pts.lat.values, pts.lon.values) <= 1000.0).sum())
     wrap = reports.landings_in_wrapping_box(spark, d).count()
     assert wrap == int((pts.lat.between(35, 40.7) & ((pts.lon >= 0) | (pts.lon <= -73))).sum())
+
+
+def test_refined_edges_match_brute_force(spark, sf001, monkeypatch):
+    # Refine every edge cell down to the finest grid, whatever the density.
+    monkeypatch.setattr(S, "REFINE_MIN_POINTS_PER_CELL", 0)
+    s, lnd = tables.saved_searches(spark, sf001), tables.landings(spark, sf001)
+    assert sorted((r.search_id, r.id) for r in S.box_search_matches(s, lnd).collect()) == _brute_boxes(sf001)
+    got = sorted((r.search_id, r.id) for r in S.distance_search_matches(s, lnd).collect())
+    assert got == [w[:2] for w in _brute_distance(sf001)]
+    hits = {r.search_id: r.hits for r in S.saved_search_hits(s, lnd).collect()}
+    boxes = pd.Series([b[0] for b in _brute_boxes(sf001)]).value_counts().to_dict()
+    for sid, n in boxes.items():
+        assert hits[sid] == n
+    index = S.PlaceSearchIndex(s, lnd)
+    assert index.pairs.select("level").distinct().count() > 1
