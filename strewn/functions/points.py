@@ -96,19 +96,3 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
 def latitude_band_deg(distance_km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
     """Half-height in degrees of the latitude band that holds a distance circle."""
     return math.degrees(distance_km / radius_km)
-
-
-def longitude_half_width_deg(center_lat: float, distance_km: float, radius_km: float = EARTH_RADIUS_KM):
-    """Half-width in degrees of the longitude range that holds a distance circle.
-
-    Returns None when the circle reaches a pole or wraps the whole globe, in
-    which case every longitude can be inside.
-    """
-    r = distance_km / radius_km
-    band = math.degrees(r)
-    if r >= math.pi or center_lat + band >= 90.0 or center_lat - band <= -90.0:
-        return None
-    ratio = math.sin(r) / math.cos(math.radians(center_lat))
-    if ratio >= 1.0:
-        return None
-    return math.degrees(math.asin(ratio))

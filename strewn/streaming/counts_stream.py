@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.functions.text import in_year_range
-from strewn.operators.geo import REGION_IDS, region_ids
+from strewn.operators.geo import region_ids, world_regions_df
 from strewn.session import new_work_dir
 from strewn.sources import tables
 from strewn.streaming.sinks import batch_appender, latest_per_key, run_to_end
@@ -46,7 +46,7 @@ def start_region_counts(spark: SparkSession, source_path: str, out_path: str, ch
 
 def read_region_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Current count of all eight regions, 0 for a region never emitted."""
-    regions = spark.createDataFrame([(r,) for r in REGION_IDS], "region_id int")
+    regions = world_regions_df(spark).select("region_id")
     got = latest_per_key(spark, out_path, ["region_id"])
     return regions.join(F.broadcast(got), "region_id", "left").select(
         F.col("region_id").cast("int"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")

@@ -331,3 +331,18 @@ def test_small_helpers(spark):
     r = m.select(field_or_default("m", "name").alias("a"), field_or_default("m", "mass").alias("b")).first()
     assert (r.a, r.b) == ("x", "")
     assert filtered_search(df).count() == 4 and filtered_search(df, df.t == "").count() == 1
+
+
+def test_record_terms_and_buckets(spark):
+    # A made-up record: its term texts and their md5 buckets.
+    from strewn.functions.hashing import md5_bucket
+
+    row = (7, "Alpha 1", "Valid", "L6", 12.345, "Found", 1880, 10.1234565, -20.25, "10.123457, -20.250000")
+    df = spark.createDataFrame([row], "id bigint, name string, nametype string, recclass string, mass double, "
+                                      "fall string, year int, lat double, lon double, location string")
+    terms = df.select(naive_bayes.term_texts().alias("t")).first().t
+    assert terms == ["Alpha 1", "Valid", "12.35", "Found", "1880", "7", "10.123457", "-20.250000", "10.123457, -20.250000"]
+    assert spark.range(1).select(md5_bucket(L.F.lit("L6")).alias("b")).first().b == 360
+    nulls = df.select(L.F.lit(None).cast("string").alias("name"), "nametype", L.F.lit(float("nan")).alias("mass"), "fall",
+                      "year", "id", "lat", "lon", "location")
+    assert len(nulls.select(naive_bayes.term_texts().alias("t")).first().t) == 7
