@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strewn.functions.points import with_parsed_point
 from strewn.operators import counts
 from strewn.operators import kmeans as K
-from strewn.session import new_work_dir
+from strewn.session import checkpoint_root, new_work_dir
 from strewn.sources import store, tables
 
 
@@ -24,21 +24,38 @@ def _fit(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K):
     return landings, centres
 
 
+def _with_fitted_points(spark: SparkSession, tables_dir: str, build, k: int = K.DEFAULT_K) -> DataFrame:
+    """Fit on the persisted weighted points and build a small result from them.
+
+    The result is checkpointed while the points are still persisted, so it
+    does not scan and parse the store again after they are released.
+    """
+    checkpoint_root(spark)
+    landings = tables.landings(spark, tables_dir)
+    with K.PersistedPoints(landings) as pts:
+        centres = K.fit_centres(pts, k)
+        return build(pts, centres).checkpoint()
+
+
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster centres and sizes of a k = 3 fit on all parsed landing points."""
-    landings, centres = _fit(spark, tables_dir)
-    return K.cluster_summary(K.weighted_points(landings), centres).select("cluster", "center_lat", "center_lon", "n")
+    return _with_fitted_points(
+        spark, tables_dir, lambda pts, c: K.cluster_summary(pts, c).select("cluster", "center_lat", "center_lon", "n")
+    )
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of a k = 3 fit and the sum of squared distances to the nearest one."""
-    landings, centres = _fit(spark, tables_dir)
-    return K.cost(K.weighted_points(landings), centres).select(
-        F.lit(len(centres)).alias("k"),
-        F.array(*[F.lit(c[0]) for c in centres]).alias("center_lats"),
-        F.array(*[F.lit(c[1]) for c in centres]).alias("center_lons"),
-        "cost",
-    )
+
+    def build(pts, centres):
+        return K.cost(pts, centres).select(
+            F.lit(len(centres)).alias("k"),
+            F.array(*[F.lit(c[0]) for c in centres]).alias("center_lats"),
+            F.array(*[F.lit(c[1]) for c in centres]).alias("center_lons"),
+            "cost",
+        )
+
+    return _with_fitted_points(spark, tables_dir, build)
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +67,7 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_member_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster, its size and its first 1000 points in (lat, lon) order, flattened."""
-    landings, centres = _fit(spark, tables_dir)
-    return K.member_lists(K.weighted_points(landings), centres, K.MEMBER_CAP)
+    return _with_fitted_points(spark, tables_dir, lambda pts, c: K.member_lists(pts, c, K.MEMBER_CAP))
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

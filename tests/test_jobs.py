@@ -346,3 +346,27 @@ def test_record_terms_and_buckets(spark):
     nulls = df.select(L.F.lit(None).cast("string").alias("name"), "nametype", L.F.lit(float("nan")).alias("mass"), "fall",
                       "year", "id", "lat", "lon", "location")
     assert len(nulls.select(naive_bayes.term_texts().alias("t")).first().t) == 7
+
+
+def test_field_maps_read_back(spark, sf001):
+    lnd = tables.landings(spark, sf001)
+    maps = store_jobs.store_export_maps(spark, sf001)
+    back = maps.select(
+        "id",
+        *[L.F.col("fields")[c].alias(c) for c in ("name", "nametype", "recclass", "fall", "location")],
+        *[L.F.col("fields")[c].cast("double").alias(c) for c in ("mass", "lat", "lon")],
+        L.F.col("fields")["year"].cast("int").alias("year"),
+    )
+    cols = ["id", "name", "nametype", "recclass", "fall", "location", "mass", "lat", "lon", "year"]
+    assert back.select(*cols).exceptAll(lnd.select(*cols)).count() == 0
+    assert maps.where(L.F.exists(L.F.map_values("fields"), lambda v: v.isNull())).count() == 0
+
+
+def test_landing_clusters_summary(spark, sf001):
+    summary = clustering.landing_clusters(spark, sf001).orderBy("cluster").collect()
+    pts = reports.point_frequencies(spark, sf001).toPandas()
+    c = np.array([[r.center_lat, r.center_lon] for r in summary])
+    d = ((pts[["lat", "lon"]].values[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+    assert [r.cluster for r in summary] == [0, 1, 2]
+    assert sum(r.n for r in summary) == pts.n.sum()
+    assert abs(summary[0].cost - float((d.min(1) * pts.n.values).sum())) < 1e-6 * max(1.0, summary[0].cost)
