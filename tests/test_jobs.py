@@ -370,3 +370,29 @@ def test_landing_clusters_summary(spark, sf001):
     assert [r.cluster for r in summary] == [0, 1, 2]
     assert sum(r.n for r in summary) == pts.n.sum()
     assert abs(summary[0].cost - float((d.min(1) * pts.n.values).sum())) < 1e-6 * max(1.0, summary[0].cost)
+
+
+def test_windowed_counts_follow_the_watermark_exactly(spark, sf001):
+    parts = 12
+    src = _split_table(spark, f"{sf001}/landing_reports.parquet", "reports-wm", parts, "received_at")
+    got = reports_stream.windowed_counts(spark, src, watermark="2 days", max_files_per_trigger=1).toPandas()
+    # Replay the files in order.  After each batch the watermark becomes the
+    # latest reported_at seen minus two days; rows are filtered as late with
+    # the watermark of the batch before (Spark keeps late-event filtering one
+    # batch behind eviction): a row is dropped when its day window ends at or
+    # before that watermark.
+    table = pq.read_table(f"{sf001}/landing_reports.parquet").sort_by("received_at").to_pandas()
+    step = math.ceil(len(table) / parts)
+    marks = [None]
+    kept = []
+    for i in range(parts):
+        chunk = table.iloc[i * step:(i + 1) * step]
+        day = chunk.reported_at.dt.floor("D")
+        late_mark = marks[-2] if len(marks) >= 2 else None
+        ok = np.ones(len(chunk), dtype=bool) if late_mark is None else (day + pd.Timedelta(days=1) > late_mark).to_numpy()
+        kept.append(day[ok])
+        latest = chunk.reported_at.max() - pd.Timedelta(days=2)
+        marks.append(latest if marks[-1] is None else max(marks[-1], latest))
+    want = pd.concat(kept).value_counts()
+    got_map = {pd.Timestamp(r.window_start).tz_localize("UTC"): r.n for r in got.itertuples()}
+    assert got_map == {k: v for k, v in want.items()}
