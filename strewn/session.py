@@ -25,6 +25,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, total_cores: int, split_mb: int = 256, shuffle_mb: int = 128) -> dict:
+    """Settings sized for a cluster run over ``input_bytes`` of Parquet.
+
+    Input splits of ``split_mb`` keep each scan task's memory bounded;
+    ``spark.sql.shuffle.partitions`` starts at roughly one partition per
+    ``shuffle_mb`` of input (at least three per core), and adaptive execution
+    coalesces the ones that turn out small and splits skewed ones, so a
+    shuffle of a few hundred megabytes and one of tens of terabytes both get
+    partitions near the advisory size.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // (shuffle_mb * 1024 * 1024)))
+    conf = dict(RECOMMENDED_CONF)
+    conf.update(
+        {
+            "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+            "spark.sql.shuffle.partitions": str(shuffle),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{shuffle_mb}m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        }
+    )
+    return conf
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strewn") -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     builder = (

@@ -396,3 +396,13 @@ def test_windowed_counts_follow_the_watermark_exactly(spark, sf001):
     want = pd.concat(kept).value_counts()
     got_map = {pd.Timestamp(r.window_start).tz_localize("UTC"): r.n for r in got.itertuples()}
     assert got_map == {k: v for k, v in want.items()}
+
+
+def test_cluster_settings_scale_with_input():
+    from strewn.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.enabled"] == "true"
