@@ -17,6 +17,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Mean earth radius in km used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -72,6 +73,18 @@ def parse_location(text="location") -> Column:
     return F.when(is_valid_point(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
+def location_point(df, name: str = "location") -> Column:
+    """The point of a location column, whether stored as text or as a point.
+
+    Text is parsed with ``parse_location``; a ``struct<lat, lon>`` (as in the
+    conformed store) passes through when it is a valid point, else null.
+    """
+    if isinstance(df.schema[name].dataType, StructType):
+        lat, lon = F.col(f"{name}.lat"), F.col(f"{name}.lon")
+        return F.when(is_valid_point(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
+    return parse_location(name)
+
+
 def with_parsed_point(df, text="location", lat_name="point_lat", lon_name="point_lon"):
     """Add the parsed point of ``text`` as two double columns (null when none)."""
     p = parse_location(text)

@@ -406,3 +406,13 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_location_point_accepts_text_and_points(spark, sf001):
+    from strewn.functions.points import location_point
+
+    lnd = tables.landings(spark, sf001)
+    conformed = store.conform_records(lnd)
+    a = lnd.select("id", location_point(lnd).alias("p"))
+    b = conformed.select("id", location_point(conformed).alias("p"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
