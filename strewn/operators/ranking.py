@@ -21,14 +21,19 @@ def global_rank(df: DataFrame, order_col: str, name: str, num_partitions: int |
     """Number the rows of ``df`` from 1 in ascending ``order_col`` order.
 
     The values of ``order_col`` should be distinct (ties are numbered in an
-    arbitrary but consistent order).  The sorted partitions are checkpointed
-    to the shared checkpoint folder so that the partition layout used for
-    the counts and for the positions is the same one, even if a task is rerun.
+    arbitrary but consistent order).  ``num_partitions`` fixes the number of
+    ranges; by default it is left to the session and adaptive execution.
+    The sorted partitions are checkpointed to the shared checkpoint folder so
+    that the partition layout used for the counts and for the positions is
+    the same one, even if a task is rerun.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, F.col(order_col).asc()).sortWithinPartitions(order_col).checkpoint()
+    key = F.col(order_col).asc()
+    # Without a fixed count, adaptive execution may merge adjacent small
+    # range partitions, which keeps them in order.
+    ranged = df.repartitionByRange(num_partitions, key) if num_partitions else df.repartitionByRange(key)
+    ranged = ranged.sortWithinPartitions(order_col).checkpoint()
     located = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
