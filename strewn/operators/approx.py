@@ -29,7 +29,9 @@ from strewn.session import checkpoint_root
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.001
-SKETCH_COUNTERS = 20000
+# Misra-Gries counters per task: the summed sketches undercount a point by at
+# most rows / (counters + 1), under a ten-thousandth of the rows.
+SKETCH_COUNTERS = 10000
 
 
 def approx_distinct_points(landings: DataFrame, lo: int = 1700, hi: int = 2050, rsd: float = HLL_RSD) -> DataFrame:
