@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.operators.records import last_by_key, location_preview
@@ -102,13 +102,16 @@ def import_lines(
             raise ValueError(f"import rejected lines, for example: {shown}")
     elif mode == "quarantine":
         store.write_records(rejected, quarantine_path, mode="append")
-    accepted = L.accepted_records(checked)
+    # The accepted count is observed while the rows are written, not by
+    # another pass over the input.
+    observed = Observation("accepted lines")
+    accepted = L.accepted_records(checked).observe(observed, F.count(F.lit(1)).alias("rows"))
     store.write_records(accepted, store_path, mode="append")
     written = lines.sparkSession.read.parquet(store_path)
     return ImportResult(
         store_path=store_path,
         quarantine_path=quarantine_path,
-        accepted=accepted.count(),
+        accepted=int(observed.get["rows"]),
         schema=store.schema_report(written),
         preview=location_preview(written, preview_rows),
     )
