@@ -96,6 +96,21 @@ def train_test_split(landings: DataFrame, threshold: str = TRAIN_70_THRESHOLD) -
     return ids.select("id", F.when(in_training_split("id", threshold), "train").otherwise("test").alias("part"))
 
 
+def split_rows(df: DataFrame, key: str | None = None, train_share: float = 0.7, seed: int = 11):
+    """Split rows into (train, test).
+
+    With a key, by the md5 of ``'<seed>:<key>'``: reproducible, independent
+    of partitioning, and every row of a key on one side.  Without one, by
+    Spark's ``randomSplit`` with the seed, which depends on the partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+        return train, test
+    threshold = format(int(train_share * 0x100000000), "08x")
+    flag = in_training_split(key, threshold, seed)
+    return df.where(flag), df.where(~flag)
+
+
 def _weights(df: DataFrame) -> Column:
     return F.col("weights") if "weights" in df.columns else F.lit(None).cast("array<double>")
 

@@ -23,16 +23,17 @@ CONFORMED_SCHEMA = (
 )
 
 
-def write_records(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    """Write records to a store table with one of Spark's save modes."""
-    writer = df.write.mode(mode)
+def write_records(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None, fmt: str = "parquet") -> None:
+    """Write records to a store table with one of Spark's save modes (Parquet by default)."""
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+    writer.save(path)
 
 
-def read_records(spark: SparkSession, path: str, schema: str = LANDINGS_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_records(spark: SparkSession, path: str, schema: str = LANDINGS_SCHEMA, fmt: str = "parquet") -> DataFrame:
+    """Read a store table with its declared schema."""
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def conform_records(landings: DataFrame) -> DataFrame:

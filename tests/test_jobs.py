@@ -416,3 +416,22 @@ def test_location_point_accepts_text_and_points(spark, sf001):
     a = lnd.select("id", location_point(lnd).alias("p"))
     b = conformed.select("id", location_point(conformed).alias("p"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_rows(spark):
+    # Made-up keys 0..999, split 70/30 by key and without one.
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    train, test = naive_bayes.split_rows(df, "k")
+    a, b = {r.k for r in train.collect()}, {r.k for r in test.collect()}
+    assert not (a & b) and len(a | b) == 1000 and 600 < len(a) < 800
+    assert naive_bayes.split_rows(df, "k", 0.7)[0].count() == train.count()
+    t2, s2 = naive_bayes.split_rows(df)
+    assert t2.count() + s2.count() == 1000
+
+
+def test_store_formats_round_trip(spark, sf001):
+    lnd = tables.landings(spark, sf001)
+    path = tempfile.mkdtemp(prefix="strewn-orc-") + "/store"
+    store.write_records(lnd, path, fmt="orc")
+    back = store.read_records(spark, path, fmt="orc")
+    assert back.exceptAll(lnd).count() == 0 and back.count() == lnd.count()
