@@ -197,6 +197,25 @@ def grid_cell(lat="lat", lon="lon", size: float = 10.0):
     return cell_lat, cell_lon
 
 
+GRID_CELL_YEAR_COUNTS_SQL = """
+SELECT least(10 * floor(lat / 10), 80)::INT AS cell_lat, least(10 * floor(lon / 10), 170)::INT AS cell_lon,
+       year, count(*)::BIGINT AS n
+FROM landings
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  AND year BETWEEN 1700 AND 2050
+GROUP BY 1, 2, 3
+"""
+
+
+def grid_cell_year_counts(landings: DataFrame, size: int = 10, lo: int = 1700, hi: int = 2050) -> DataFrame:
+    """Rows per (grid cell, year) for years in [lo, hi]: ``(cell_lat, cell_lon, year, n)``."""
+    cl, co = grid_cell(size=float(size))
+    rows = landings.select("lat", "lon", "year").where(is_valid_point() & in_year_range("year", lo, hi))
+    return rows.groupBy(cl.cast("int").alias("cell_lat"), co.cast("int").alias("cell_lon"), "year").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def grid_cell_counts(landings: DataFrame, size: int = 10) -> DataFrame:
     """Rows per ``size`` x ``size`` degree cell: ``(cell_lat, cell_lon, n)``."""
     cl, co = grid_cell(size=float(size))

@@ -99,3 +99,8 @@ def region_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per 10 x 10 degree grid cell."""
     return geo.grid_cell_counts(tables.landings(spark, tables_dir), 10)
+
+
+def grid_cell_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per 10 x 10 degree grid cell and year for 1700-2050."""
+    return geo.grid_cell_year_counts(tables.landings(spark, tables_dir), 10)

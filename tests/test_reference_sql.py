@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck, rows_of
 
-from strewn.operators import classes, counts, records
+from strewn.operators import classes, counts, geo, records
 from strewn.plans import classify, imports, reports, store_jobs
 
 CASES = {
@@ -18,6 +18,7 @@ CASES = {
     "class_char_counts": (reports.class_char_counts, counts.CLASS_CHAR_COUNTS_SQL),
     "counts_by_class": (reports.counts_by_class, counts.COUNTS_BY_CLASS_SQL),
     "counts_by_year_and_class": (reports.counts_by_year_and_class, counts.COUNTS_BY_YEAR_AND_CLASS_SQL),
+    "grid_cell_year_counts": (reports.grid_cell_year_counts, geo.GRID_CELL_YEAR_COUNTS_SQL),
     "location_parse": (reports.location_parse, counts.LOCATION_PARSE_SQL),
     "point_frequencies": (reports.point_frequencies, counts.POINT_FREQUENCIES_SQL),
     "repeated_points": (reports.repeated_points, counts.REPEATED_POINTS_SQL),
