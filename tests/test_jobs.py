@@ -435,3 +435,31 @@ def test_store_formats_round_trip(spark, sf001):
     store.write_records(lnd, path, fmt="orc")
     back = store.read_records(spark, path, fmt="orc")
     assert back.exceptAll(lnd).count() == 0 and back.count() == lnd.count()
+
+
+def test_reports_land_in_their_nearest_cluster(spark, sf001):
+    out = clustering.report_cluster_assign(spark, sf001).toPandas()
+    reports_pdf = pd.read_parquet(f"{sf001}/landing_reports.parquet", columns=["report_id", "location"])
+    assert len(out) == len(reports_pdf)
+    centres = out.dropna(subset=["cluster"]).drop_duplicates("cluster").sort_values("cluster")
+    c = centres[["center_lat", "center_lon"]].to_numpy()
+    located = out.merge(reports_pdf.drop_duplicates("report_id"), on="report_id")
+    parsed = spark.createDataFrame(located[["report_id", "location"]]).select(
+        "report_id", parse_location("location").alias("p")
+    ).toPandas()
+    pts = {r.report_id: r.p for r in parsed.itertuples()}
+    for r in located.itertuples():
+        p = pts[r.report_id]
+        if p is None:
+            assert pd.isna(r.cluster)
+        else:
+            d = ((c - np.array([p["lat"], p["lon"]])) ** 2).sum(1)
+            assert int(r.cluster) == int(centres.cluster.iloc[int(np.argmin(d))])
+
+
+def test_k_sweep_shapes(spark, sf001):
+    rows = clustering.kmeans_k_sweep(spark, sf001).orderBy("k").collect()
+    assert [r.k for r in rows] == list(range(2, 9))
+    for r in rows:
+        assert len(r.center_lats) == r.k == len(r.center_lons) and r.cost >= 0
+        assert list(r.center_lons) == sorted(r.center_lons)
