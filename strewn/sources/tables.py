@@ -87,7 +87,11 @@ def streamable_path(spark: SparkSession, path: str) -> str:
     The file source needs a folder or a glob; a single file is turned into a
     glob that matches only itself.
     """
-    jvm = spark._jvm
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        # Without access to the file system API (e.g. a remote session) the
+        # path is used as given; point it at a folder of files.
+        return path
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
