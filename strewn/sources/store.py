@@ -61,9 +61,20 @@ def century(year="year"):
     return F.floor(F.col(year) / F.lit(100)).cast("int")
 
 
-def write_partitioned_by_century(landings: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the store partitioned by century; null years get their own folder."""
-    write_records(landings.withColumn("century", century()), path, mode=mode, partition_by="century")
+def write_partitioned_by_century(landings: DataFrame, path: str, mode: str = "errorifexists", cluster: bool = True) -> None:
+    """Write the store partitioned by century; null years get their own folder.
+
+    With ``cluster`` the rows are first range-partitioned by (century, year,
+    id): every task then holds one narrow key range, so it writes about one
+    file into one or two century folders instead of a file per century, a
+    crowded century or year is split over many tasks (the id breaks ties),
+    and files come out sorted by year, so their min/max statistics let year
+    filters skip whole files inside a folder.
+    """
+    rows = landings.withColumn("century", century())
+    if cluster:
+        rows = rows.repartitionByRange("century", "year", "id")
+    write_records(rows, path, mode=mode, partition_by="century")
 
 
 def read_partitioned_by_century(spark: SparkSession, path: str) -> DataFrame:
