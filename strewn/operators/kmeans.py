@@ -37,13 +37,18 @@ def weighted_points(landings: DataFrame) -> DataFrame:
     return parsed_points(landings, keep=()).groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def with_features(points: DataFrame) -> DataFrame:
+    """Add the ``features`` vector ``[lat, lon]`` (unscaled degrees) for pyspark.ml."""
+    return VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
+
+
 def fit_centres(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED):
     """Fit k-means on weighted points; return centres ``[(lat, lon)]`` sorted by (lon, lat).
 
     ``points`` has columns ``lat``, ``lon`` and ``w``; it should be persisted
     by the caller when several fits share it.
     """
-    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
+    feats = points if "features" in points.columns else with_features(points)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, weightCol="w", featuresCol="features").fit(feats)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     return sorted(centres, key=lambda c: (c[1], c[0]))
@@ -147,10 +152,14 @@ def k_sweep(points: DataFrame, ks=range(2, 9), max_iter: int = DEFAULT_MAX_ITER,
 
 
 class PersistedPoints:
-    """Context manager persisting weighted points for the duration of the fits."""
+    """Context manager persisting weighted points, with their feature vectors, for the fits.
+
+    One persisted copy serves the fits (pyspark.ml sees a cached input and
+    does not cache its own) and the summaries built after them.
+    """
 
     def __init__(self, landings: DataFrame):
-        self.points = weighted_points(landings).persist(StorageLevel.MEMORY_AND_DISK)
+        self.points = with_features(weighted_points(landings)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> DataFrame:
         return self.points
