@@ -24,8 +24,8 @@ BAND = 4  # bytes; 32 bands miss a pair at a likeness of 0.8 once in ten million
 SIMILARITY = 0.8
 
 _random = np.random.default_rng(1)
-_FACTORS = _random.integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
+_FACTORS = _random.integers(0, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,10 +48,10 @@ def _word_code(word: bytes) -> int:
 
 
 def _fingerprint(text: str) -> bytes:
-    hashes = _shingle_hashes(text)
-    smallest = np.full(PERMUTATIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(hashes), 1024):
-        np.minimum(smallest, (hashes[at : at + 1024, None] * _FACTORS + _OFFSETS).min(axis=0), out=smallest)
+    hashes = (_shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)
+    smallest = np.full(PERMUTATIONS, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for at in range(0, len(hashes), 512):
+        np.minimum(smallest, (hashes[at : at + 512, None] * _FACTORS + _OFFSETS).min(axis=0), out=smallest)
     return ((smallest * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
