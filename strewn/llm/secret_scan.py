@@ -55,9 +55,13 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
     """Clauses, each with options of lower-case trigrams: a match holds one whole option of every clause."""
     clauses: list[list[frozenset[str]]] = []
 
+    def covering(string: str) -> frozenset[str]:
+        """Side by side, trigrams cover a string; those that overlap them would say little more."""
+        return frozenset(string[i : i + 3] for i in [*range(0, len(string) - 3, 3), len(string) - 3])
+
     def close(strings: set[str]) -> set[str]:
         if all(len(s) >= 3 for s in strings):
-            clauses.append(sorted((frozenset(s[i : i + 3] for i in range(len(s) - 2)) for s in strings), key=sorted))
+            clauses.append(sorted({covering(s) for s in strings}, key=sorted))
         return {""}
 
     def options(item) -> tuple[set[str] | None, bool]:
@@ -116,9 +120,11 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 def trigram_postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index ``(trigram, doc_id)`` of ``documents (doc_id, text)`` for these trigrams, letter case aside."""
-    lowered = F.lower("text")
-    held = F.array_compact(F.array(*(F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in trigrams)))
-    return documents.select("doc_id", held.alias("held")).select(F.explode("held").alias("trigram"), "doc_id")
+    # A column of its own, or the text would be lower-cased once for each trigram.
+    lowered = documents.select("doc_id", F.lower("text").alias("lowered"))
+    held = F.array_compact(F.array(*(F.when(F.contains(F.col("lowered"), F.lit(t)), F.lit(t)) for t in trigrams)))
+    # The plain explode() would add a filter on its input, which looks for every trigram a second time.
+    return lowered.select("doc_id", held.alias("held")).select(F.explode_outer("held").alias("trigram"), "doc_id").where("trigram is not null")
 
 
 def candidates(postings: DataFrame, rules: list[Rule]) -> DataFrame:
