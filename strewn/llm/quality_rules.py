@@ -8,8 +8,10 @@ rules, which are compiled into one column expression.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,30 +26,27 @@ TREES, DEPTH, CUTS = 30, 3, 32
 PENALTY = 0.002
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text as expressions; null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.split(text, r"\s+")
-    lines = F.split(text, "\n")
-    chars, count = F.greatest(F.length(text), F.lit(1)), F.size(words)
-
-    def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / chars
-
-    repeats = F.size(F.filter(F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: a == b), lambda same: same))
-    return {
-        "chars": F.log1p(F.length(text).cast("double")),
-        "word_length": F.length(text) / count,
-        "distinct_words": F.size(F.array_distinct(words)) / count,
-        "repeated_words": repeats / count,
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "line_words": F.log1p(count / F.size(lines)),
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "digits": share("0123456789"),
-        "stops": share(".,"),
-        "marks": share("!?#$%&*+=<>@^_|~\\/{}[]"),
-        "bars": share("|"),
-    }
+STATISTICS = (
+    "chars", "word_length", "distinct_words", "repeated_words", "distinct_lines", "line_words",
+    "capitals", "digits", "stops", "marks", "bars",
+)
+_CHARACTERS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,", b"!?#$%&*+=<>@^_|~\\/{}[]", b"|")
+
+
+def text_statistics(text: str) -> tuple[float, ...]:
+    """The statistics of a whole text: sizes, and shares of its words, lines and bytes."""
+    data = text.encode()
+    words, lines, size = data.split(), data.split(b"\n"), max(len(data), 1)
+    count = max(len(words), 1)
+    return (
+        math.log1p(len(data)),
+        len(data) / count,
+        len(set(words)) / count,
+        sum(map(eq, words, words[1:])) / count,
+        len(set(lines)) / len(lines),
+        math.log1p(len(words) / len(lines)),
+        *((len(data) - len(data.translate(None, kind))) / size for kind in _CHARACTERS),
+    )
 
 
 @dataclass(frozen=True)
@@ -150,9 +149,13 @@ def fit_rules(table: pd.DataFrame, labels: np.ndarray, penalty: float = PENALTY,
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
-    """``documents`` with a struct ``_statistics``, worked out once per row however often it is read."""
-    statistics = F.struct(*(c.cast("double").alias(n) for n, c in text_statistics(F.col("text")).items()))
-    return documents.select("*", F.inline(F.array(F.struct(statistics.alias("_statistics")))))
+    """``documents`` with a struct ``_statistics`` of its column ``text``; a null text counts as empty."""
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(text_statistics, texts.fillna("")), columns=list(STATISTICS), dtype=float)
+
+    return documents.withColumn("_statistics", measure("text"))
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> RuleEnsemble:
@@ -162,10 +165,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
     """
     labels = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     share = rows / max(labels.count(), 1)
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
-    measured = with_statistics(documents.select("doc_id", "text").where(chosen)).select("doc_id", "_statistics.*")
-    table = measured.join(labels.where(chosen), "doc_id").orderBy("doc_id").toPandas()
-    return fit_rules(table.drop(columns=["doc_id", "quality"]), table["quality"].to_numpy())
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    # Only so many labels are chosen at any size, so they can go to every task.
+    learned = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    table = with_statistics(learned).select("doc_id", "quality", "_statistics.*").toPandas().sort_values(["doc_id", *STATISTICS])
+    return fit_rules(table[list(STATISTICS)].reset_index(drop=True), table["quality"].to_numpy())
 
 
 def with_quality(documents: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
