@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strewn.llm.tables import read_table
 from strewn.llm.vocabulary import Recent, Vocabulary, file_text, vocabulary
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 TEXTS_AT_ONCE = 200
 
 

@@ -28,7 +28,7 @@ _WORDS = re.compile(
     "|[0-9²³¹¼½¾]"
     "|[^a-zªµºß-öø-ſ0-9²³¹¼½¾\\s]+"
 )
-_CACHED_PAIRS = 400_000
+_CACHED_PAIRS = 200_000
 
 
 def _byte_symbols() -> dict[int, str]:
