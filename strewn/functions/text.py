@@ -58,7 +58,7 @@ def in_year_range(year="year", lo: int = 1700, hi: int = 2050) -> Column:
 def import_date_text(year="year") -> Column:
     """The import file's date layout for a year: ``01/01/YYYY 12:00:00 AM``."""
     y = _col(year)
-    return F.when(y.isNotNull(), F.concat(F.lit("01/01/"), F.lpad(y.cast("string"), 4, "0"), F.lit(" 12:00:00 AM")))
+    return F.when(y.isNotNull(), F.concat(F.lit("01/01/"), F.repeat(F.lit("0"), 4 - F.length(y.cast("string"))), y.cast("string"), F.lit(" 12:00:00 AM")))
 
 
 def field_or_default(fields, key: str, default: str = "") -> Column:
@@ -66,7 +66,7 @@ def field_or_default(fields, key: str, default: str = "") -> Column:
     return F.coalesce(F.try_element_at(_col(fields), F.lit(key)), F.lit(default))
 
 
-def _quote(sep: str) -> str:
+def quoted(sep: str) -> str:
     """A regular expression matching ``sep`` literally."""
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
 
@@ -79,10 +79,10 @@ def token_explode(text, sep: str) -> Column:
     empty text gives one empty token.  A null text gives no rows.
     """
     t = _col(text)
-    trimmed = F.regexp_replace(t, "(" + _quote(sep) + ")+$", "")
+    trimmed = F.regexp_replace(t, "(" + quoted(sep) + ")+$", "")
     tokens = (
         F.when(t == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, _quote(sep), -1))
+        .otherwise(F.split(trimmed, quoted(sep), -1))
     )
     return F.explode(tokens)

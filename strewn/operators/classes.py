@@ -2,8 +2,8 @@
 
 The dictionary maps exact class text to a hand-assigned id.  Matching is
 exact: case and blanks matter, so ``l6`` and ``L6 `` do not match ``L6``.
-The dictionary side is broadcast after a size check, so the large record
-table is never shuffled for the lookup.
+The planner broadcasts the dictionary while its measured size is small, so the
+large record table is then not shuffled for the lookup.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strewn.operators.joins import bounded_broadcast
 from strewn.operators.ranking import global_rank
 
 LANDINGS_WITH_CLASS_ID_SQL = """
@@ -42,7 +41,7 @@ def with_class_id(landings: DataFrame, class_types: DataFrame) -> DataFrame:
 
     Rows with a null or unlisted class drop out; repeated rows stay repeated.
     """
-    dim = bounded_broadcast(class_types.select(F.col("type"), F.col("class_id")))
+    dim = class_types.select(F.col("type"), F.col("class_id"))
     return landings.join(dim, landings["recclass"] == dim["type"], "inner").drop("type")
 
 
@@ -54,7 +53,7 @@ def unmatched_classes(landings: DataFrame, class_types: DataFrame) -> DataFrame:
     class matches nothing and is reported as its own row.
     """
     per_class = landings.groupBy("recclass").agg(F.count(F.lit(1)).alias("n"))
-    dim = bounded_broadcast(class_types.select("type"))
+    dim = class_types.select("type")
     return per_class.join(dim, per_class["recclass"] == dim["type"], "left_anti")
 
 

@@ -157,6 +157,11 @@ def yearly_report(landings: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) ->
         )
     )
     report = sets.select("n", F.inline(F.coalesce(entries, F.array(entry))))
+    # Grouping sets give nothing for no input, but a total of 0 is due then.
+    none = landings.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("n"), F.lit("total").alias("measure"), F.lit(None).cast("string").alias("value")
+    )
+    report = report.unionByName(none)
     return report.groupBy("measure", "value").agg(F.sum("n").cast("bigint").alias("n"))
 
 

@@ -67,6 +67,13 @@ def in_box(box: Box, lat="lat", lon="lon") -> Column:
     return is_valid_point(lat, lon) & lat_ok & lon_ok
 
 
+def counts_in_boxes(landings: DataFrame, boxes: dict[str, Box]) -> DataFrame:
+    """Records in each named box, 0 when none: ``(region, n)``.  One pass counts for all boxes."""
+    held = landings.agg(*(F.count_if(in_box(box)).alias(f"n{i}") for i, box in enumerate(boxes.values())))
+    named = F.array(*(F.struct(F.lit(name).alias("region"), F.col(f"n{i}").alias("n")) for i, name in enumerate(boxes)))
+    return held.select(F.inline(named))
+
+
 def filtered_search(df: DataFrame, *filters: Column) -> DataFrame:
     """Rows matching every filter; with no filter, every row (``match_all``)."""
     cond = F.lit(True)

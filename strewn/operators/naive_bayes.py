@@ -33,7 +33,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strewn.functions.hashing import TRAIN_70_THRESHOLD, in_training_split, md5_bucket
 from strewn.functions.text import fixed_decimal
-from strewn.operators.joins import bounded_broadcast
 from strewn.session import checkpoint_root
 
 NUM_BUCKETS = 500
@@ -85,7 +84,7 @@ def hashed_term_counts(landings: DataFrame, num_buckets: int = NUM_BUCKETS) -> D
 
 def labeled_records(landings: DataFrame, class_types: DataFrame) -> DataFrame:
     """Records whose class matches a dictionary type exactly, labelled by its class id."""
-    dim = bounded_broadcast(class_types.select("type", "class_id"))
+    dim = class_types.select("type", "class_id")
     j = landings.join(dim, landings["recclass"] == dim["type"], "inner")
     return j.withColumn("label", F.col("class_id"))
 

@@ -73,6 +73,26 @@ def latest_by_id(landings: DataFrame, order=("imported_at", "mass")) -> DataFram
     return landings.groupBy("id").agg(best).select("id", *[F.col(f"_best.{c}").alias(c) for c in LANDINGS_COLUMNS[1:]])
 
 
+def class_mass_report(landings: DataFrame) -> DataFrame:
+    """Known material per class, each id counted once by its current row; an unknown class is ``''``.
+
+    A mass counts when it is finite.  Ties for the heaviest record go to the
+    lowest id.
+    """
+    latest = landings.groupBy("id").agg(F.max(F.struct("imported_at", "mass", "recclass")).alias("r"))
+    mass = F.when(~F.isnan("r.mass") & (F.abs("r.mass") != F.lit(float("inf"))), F.col("r.mass"))
+    rows = latest.select("id", F.coalesce("r.recclass", F.lit("")).alias("recclass"), mass.alias("mass"))
+    heaviest = F.max(F.when(F.col("mass").isNotNull(), F.struct("mass", (-F.col("id")).alias("last"))))
+    totals = rows.groupBy("recclass").agg(
+        F.count("*").alias("records"),
+        F.count("mass").alias("weighed"),
+        F.sum("mass").alias("total_mass"),
+        F.median("mass").alias("median_mass"),
+        heaviest.alias("top"),
+    )
+    return totals.select("recclass", "records", "weighed", "total_mass", "median_mass", F.col("top.mass").alias("max_mass"), (-F.col("top.last")).alias("heaviest_id"))
+
+
 def duplicate_records_report(landings: DataFrame) -> DataFrame:
     """Ids written more than once: their row count and number of distinct versions.
 

@@ -7,10 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strewn.operators import counts, geo
+from strewn.operators import counts, geo, records
 from strewn.sources import tables
 
 
+NAMED_REGIONS = {
+    "Antarctica": geo.Box(south=-90.0, north=-60.0, west=-180.0, east=180.0),
+    "Sahara": geo.Box(south=15.0, north=31.0, west=-17.0, east=34.0),
+    "Arabia": geo.Box(south=12.0, north=31.0, west=34.0, east=60.0),
+    "Pacific": geo.Box(south=-60.0, north=60.0, west=150.0, east=-120.0),
+    "Arctic": geo.Box(south=80.0, north=90.0, west=-180.0, east=180.0),
+}
+
+
 def counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per year for 1700-2050 (the flagship report)."""
     return counts.counts_by_year(tables.landings(spark, tables_dir))
@@ -104,3 +113,13 @@ def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_cell_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per 10 x 10 degree grid cell and year for 1700-2050."""
     return geo.grid_cell_year_counts(tables.landings(spark, tables_dir), 10)
+
+
+def class_mass_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known material per class: records, total, median and greatest mass, and the heaviest record."""
+    return records.class_mass_report(tables.landings(spark, tables_dir))
+
+
+def named_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in five named boxes: Antarctica, Sahara, Arabia, Pacific (across the 180 meridian) and Arctic."""
+    return geo.counts_in_boxes(tables.landings(spark, tables_dir), NAMED_REGIONS)

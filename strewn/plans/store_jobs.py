@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strewn.operators import classes, geo, records
 from strewn.session import new_work_dir
-from strewn.sources import store, tables
+from strewn.sources import lines, store, tables
 
 
 def store_conform_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def store_export_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position, name, type and nullability of every store column."""
-    return store.schema_report(tables.landings(spark, tables_dir))
+    """Position, name, type and nullability of every store column, as the table's files have them."""
+    return store.schema_report(spark.read.parquet(f"{tables_dir}/landings.parquet"))
 
 
 def location_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +102,22 @@ def class_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landings_with_class_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with a class, each with its class's alphabetical index from 1."""
     return classes.with_class_index(tables.landings(spark, tables_dir))
+
+
+def store_year_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records found in 1800-2000, read from a store partitioned by century; other centuries are not listed."""
+    path = new_work_dir(spark, "store-by-century")
+    store.write_partitioned_by_century(tables.landings(spark, tables_dir), path)
+    return store.year_range_scan(store.read_partitioned_by_century(spark, path), 1800, 2000).select(*tables.LANDINGS_COLUMNS, "century")
+
+
+def landings_text_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the store through text files into a fresh store; rows that text would change are set aside with a reason."""
+    work = new_work_dir(spark, "text-restore")
+    landings = tables.landings(spark, tables_dir).withColumn("reason", store.text_obstacle())
+    store.write_records(landings.where("reason is not null"), f"{work}/set-aside")
+    store.write_text_lines(store.export_text_lines(landings.where("reason is null")), f"{work}/text")
+    read = lines.validate_lines(lines.text_lines(spark, f"{work}/text"))
+    store.write_records(lines.rejected_lines(read), f"{work}/rejected")
+    store.write_records(lines.accepted_records(read).drop("line_no"), f"{work}/store")
+    return spark.read.parquet(f"{work}/store")

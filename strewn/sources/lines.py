@@ -13,10 +13,11 @@ in one pass with no Python in the tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.functions.points import DECIMAL_PATTERN
+from strewn.functions.text import quoted
 from strewn.sources.tables import RECORD_FIELDS
 
 # Names of the ten fields of an import line, in order, with the date raw.
@@ -36,6 +37,15 @@ YEAR_PATTERN = r"^[0-9]{4}$"
 ACCEPTED_COLUMNS = ["id"] + [f for f in RECORD_FIELDS if f != "id"] + ["file_name", "line_no"]
 
 
+def text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """The lines of text files as ``(file_name, line_no, value)``, in batch or as new files arrive.
+
+    Lines of a file are read by many tasks and not numbered: ``line_no`` is null.
+    """
+    lines = spark.readStream.text(path) if stream else spark.read.text(path)
+    return lines.select(F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "value")
+
+
 def _strip_one_cr(value_col: str) -> Column:
     value = F.col(value_col)
     return F.when(value.endswith("\r"), F.expr(f"substring(`{value_col}`, 1, char_length(`{value_col}`) - 1)")).otherwise(
@@ -106,5 +116,5 @@ def read_named_fields(lines: DataFrame, names=LINE_FIELD_NAMES, sep: str = ";",
     return included); names without a field are null; extra fields are
     dropped.  Nothing is typed or checked.
     """
-    fields = F.split(F.col(value_col), sep, -1)
+    fields = F.split(F.col(value_col), quoted(sep), -1)
     return lines.select("file_name", "line_no", *[F.get(fields, i).alias(n) for i, n in enumerate(names)])

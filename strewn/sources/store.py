@@ -9,7 +9,7 @@ per-record field maps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.functions.points import parse_location
@@ -43,8 +43,7 @@ def conform_records(landings: DataFrame) -> DataFrame:
     ``location`` becomes ``struct<lat, lon>`` of its parsed point, null when
     the text is not a valid point.  Other columns are unchanged.
     """
-    year = F.col("year")
-    year_date = F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
+    year_date = F.make_date(F.col("year"), F.lit(1), F.lit(1))
     cols = []
     for c in LANDINGS_COLUMNS:
         if c == "year":
@@ -121,6 +120,21 @@ def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -
     lines.select("value").write.mode(mode).text(path)
 
 
+def text_obstacle() -> Column:
+    """Why a record would not come back from text lines as it is; null when it would."""
+
+    def finite(name: str) -> Column:
+        return F.coalesce(~F.isnan(name) & (F.abs(name) != F.lit(float("inf"))), F.lit(False))
+
+    texts = F.concat_ws("", "name", "nametype", "recclass", "fall", "location")
+    return (
+        F.when(~(finite("mass") & finite("lat") & finite("lon")), F.lit("missing number"))
+        .when(~F.coalesce(F.col("year").between(0, 9999), F.lit(False)), F.lit("year not of four digits"))
+        .when(F.coalesce(F.col("location"), F.lit("")) == "", F.lit("no location"))
+        .when(texts.rlike("[;\\n\\r]"), F.lit("separator in a text"))
+    )
+
+
 def export_field_maps(landings: DataFrame) -> DataFrame:
     """Each record as ``(id, fields)``: field name to text, absent fields left out.
 

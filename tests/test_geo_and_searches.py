@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import duck
+from comparison import duck
 
 from strewn.functions.points import EARTH_RADIUS_KM, haversine_km
 from strewn.operators import geo

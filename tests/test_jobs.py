@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck
+from comparison import duck
 
 from strewn.functions.points import parse_location
 from strewn.operators import approx, kmeans, naive_bayes

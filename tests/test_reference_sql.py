@@ -7,7 +7,7 @@ of the Parquet tables and the rows are compared as multisets.
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of
+from comparison import assert_same_rows, duck, rows_of
 
 from strewn.operators import classes, counts, geo, records
 from strewn.plans import classify, imports, reports, store_jobs
