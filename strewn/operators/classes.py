@@ -66,8 +66,8 @@ def class_index(landings: DataFrame) -> DataFrame:
 def with_class_index(landings: DataFrame) -> DataFrame:
     """Every record with a class, with its class's alphabetical index from 1.
 
-    The index is built from the distinct classes; it is broadcast after its
-    size is checked, otherwise joined by a shuffle on the class.
+    The index is built from the distinct classes; the planner broadcasts it
+    while it is small and joins by a shuffle on the class beyond that.
     """
-    index = bounded_broadcast(class_index(landings))
+    index = class_index(landings)
     return landings.join(index, "recclass", "inner").select(*landings.columns, "class_index")
