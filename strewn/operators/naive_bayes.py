@@ -15,19 +15,18 @@ computed from it::
     log_prior(c)         = ln(n_c + alpha) - ln(N + C * alpha)
     log_likelihood(c, j) = ln(t_cj + alpha) - ln(T_c + B * alpha)
 
-Scoring needs every label's likelihoods for the buckets of a row.  The model
-has C x B numbers; when that is within ``MAX_MODEL_CELLS`` it is sent to the
-tasks with the function and each Arrow batch of rows is scored with numpy
-(one gather and one segmented sum per batch, no shuffle, no join).  A larger
-model is scored exactly by joining exploded row terms to the model on the
-bucket.  The prediction is the label with the highest score rounded to 9
-places, the lowest label on ties.
+Scoring needs every label's likelihoods for the buckets of a row.  The model,
+one number per label and bucket, grows with the label dictionary and not with
+the records, so it goes to the tasks with the function.  There numpy scores some
+rows against some labels at a time, in the same memory however many labels there
+are.  The prediction is the label with the highest score rounded to 9 places,
+the lowest label on ties.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -37,8 +36,9 @@ from strewn.session import checkpoint_root
 
 NUM_BUCKETS = 500
 SMOOTHING = 1.0
-# Largest model (labels x buckets) sent to the tasks for vectorised scoring.
-MAX_MODEL_CELLS = 2_000_000
+# Rows and labels scored at once.
+ROWS_AT_ONCE = 1024
+LABELS_AT_ONCE = 256
 # Pseudo-bucket counting training rows per label during the fit.
 _ROW_BUCKET = -1
 
@@ -145,87 +145,50 @@ def fit(train: DataFrame, num_buckets: int = NUM_BUCKETS, alpha: float = SMOOTHI
 
 
 def collect_model(model: DataFrame, num_buckets: int):
-    """Labels ascending, priors and the labels x buckets likelihood matrix, or None when too large."""
-    n_labels = model.select("label").distinct().count()
-    if n_labels * num_buckets > MAX_MODEL_CELLS:
-        return None
-    pdf = model.orderBy("label", "bucket").toPandas()
-    labels = pdf.label.drop_duplicates().to_numpy()
-    priors = pdf.groupby("label", sort=True).log_prior.first().to_numpy()
-    theta = pdf.log_likelihood.to_numpy().reshape(len(labels), num_buckets)
-    return labels, priors, theta
-
-
-def _scorer(labels, priors, theta, has_weights: bool, out_cols):
-    theta_t = np.ascontiguousarray(theta.T)
-
-    def score(batches):
-        for pdf in batches:
-            lens = pdf["buckets"].map(len).to_numpy()
-            sums = np.zeros((len(pdf), len(labels)))
-            nonempty = lens > 0
-            if nonempty.any():
-                flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in pdf["buckets"][nonempty]])
-                contrib = theta_t[flat]
-                if has_weights:
-                    w = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["weights"][nonempty]])
-                    contrib = contrib * w[:, None]
-                offsets = (np.cumsum(lens) - lens)[nonempty]
-                sums[nonempty] = np.add.reduceat(contrib, offsets, axis=0)
-            scores = np.round(priors[None, :] + sums, 9)
-            out = pdf[out_cols].copy()
-            out["prediction"] = labels[np.argmax(scores, axis=1)].astype("int32")
-            yield out
-
-    return score
+    """Labels ascending, their priors, and the buckets x labels matrix of likelihoods."""
+    table = model.toPandas().sort_values(["label", "bucket"])
+    first = table.iloc[::num_buckets]
+    theta = table["log_likelihood"].to_numpy().reshape(len(first), num_buckets)
+    return first["label"].to_numpy(), first["log_prior"].to_numpy(), np.ascontiguousarray(theta.T)
+
+
+def best_labels(buckets, weights, labels, priors, theta) -> np.ndarray:
+    """The best label of each row of terms; ``weights`` is None where all are 1."""
+    sizes = np.array([len(b) for b in buckets], dtype=np.int64)
+    filled = sizes > 0
+    flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets])
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    best, score = np.zeros(len(sizes), dtype=np.int64), np.full(len(sizes), -np.inf)
+    for at in range(0, len(labels), LABELS_AT_ONCE):
+        block = slice(at, at + LABELS_AT_ONCE)
+        sums = np.tile(priors[block], (len(sizes), 1))
+        if len(flat):
+            terms = theta[flat, block]
+            if weights is not None:
+                terms = terms * np.concatenate([np.asarray(w, dtype=np.float64) for w in weights])[:, None]
+            sums[filled] += np.add.reduceat(terms, starts, axis=0)
+        sums = np.round(sums, 9)
+        higher = sums.max(axis=1) > score
+        best[higher], score[higher] = at + sums.argmax(axis=1)[higher], sums.max(axis=1)[higher]
+    return labels[best]
 
 
 def predict(model: DataFrame, rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Rows with ``buckets`` (and optional ``weights``) plus ``prediction``; feature columns dropped."""
-    out_cols = [c for c in rows.columns if c not in ("buckets", "weights")]
-    collected = collect_model(model, num_buckets)
-    if collected is None:
-        return _predict_by_join(model, rows).select(*out_cols, "prediction")
-    labels, priors, theta = collected
+    kept = [c for c in rows.columns if c not in ("buckets", "weights")]
+    labels, priors, theta = collect_model(model, num_buckets)
     if len(labels) == 0:
-        return rows.select(*out_cols, F.lit(None).cast("int").alias("prediction"))
-    schema = StructType([f for f in rows.schema.fields if f.name in out_cols] + [StructField("prediction", IntegerType())])
-    fn = _scorer(labels, priors, theta, "weights" in rows.columns, out_cols)
-    return rows.mapInPandas(fn, schema)
-
-
-def _predict_by_join(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """Exact scoring for large models: row terms joined to the model on the bucket.
+        return rows.select(*kept, F.lit(None).cast("int").alias("prediction"))
 
-    Every row is expanded to one row per label (the label list is collected;
-    the model was too large to ship, not the label set), the row's terms are
-    joined to the model on (label, bucket), and the best label per row is kept
-    with a window ranked by score then label.
-    """
-    labels = [r["label"] for r in model.select("label").distinct().orderBy("label").collect()]
-    priors = model.select("label", "log_prior").distinct()
-    # The row key is fixed by a checkpoint so that every branch below, and any
-    # task rerun after a lost executor, sees the same key for the same row.
-    checkpoint_root(rows.sparkSession)
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    w = _weights(keyed)
-    terms = keyed.select("_row", w.alias("w"), F.posexplode("buckets").alias("pos", "bucket")).select(
-        "_row", "bucket", F.coalesce(F.element_at("w", F.col("pos") + 1), F.lit(1.0)).alias("x")
-    )
-    parts = terms.join(model.select("label", "bucket", "log_likelihood"), "bucket").groupBy("_row", "label").agg(
-        F.sum(F.col("x") * F.col("log_likelihood")).alias("s")
-    )
-    row_labels = keyed.select("_row", F.explode(F.array(*[F.lit(lb) for lb in labels])).alias("label"))
-    scored = (
-        row_labels.join(F.broadcast(priors), "label")
-        .join(parts, ["_row", "label"], "left")
-        .select("_row", "label", F.round(F.col("log_prior") + F.coalesce(F.col("s"), F.lit(0.0)), 9).alias("score"))
-    )
-    win = Window.partitionBy("_row").orderBy(F.col("score").desc(), F.col("label").asc())
-    best = scored.withColumn("_rk", F.row_number().over(win)).where(F.col("_rk") == 1).select(
-        "_row", F.col("label").cast("int").alias("prediction")
-    )
-    return keyed.join(best, "_row").drop("_row")
+    def score(batches):
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE]
+                found = best_labels(part["buckets"], part.get("weights"), labels, priors, theta)
+                yield part[kept].assign(prediction=found.astype("int32"))
+
+    schema = StructType([f for f in rows.schema.fields if f.name in kept] + [StructField("prediction", IntegerType())])
+    return rows.mapInPandas(score, schema)
 
 
 def accuracy_summary(predictions: DataFrame, labels: Column, trained: Column) -> DataFrame:

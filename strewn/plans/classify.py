@@ -9,7 +9,7 @@ count) and scores the external labelled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strewn.functions.hashing import TRAIN_60_THRESHOLD, in_training_split
@@ -56,13 +56,14 @@ def _labeled_features(spark: SparkSession, tables_dir: str, all_columns: bool =
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, all_columns: bool = False):
     rows = _labeled_features(spark, tables_dir, all_columns)
-    train = rows.where(F.col("train"))
-    model = NB.fit(train)
+    # The training rows are counted while the fit reads them.
+    seen = Observation("training rows")
+    model = NB.fit(rows.where(F.col("train")).observe(seen, F.count(F.lit(1)).alias("rows")))
     path = new_work_dir(spark, "naive-bayes-model")
     store.write_records(model, path)
     model = spark.read.parquet(path)
     test = rows.where(~F.col("train")).select("id", "label", "buckets")
-    return train, model, NB.predict(model, test)
+    return seen.get["rows"], model, NB.predict(model, test)
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +89,12 @@ def naive_bayes_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classifier_report(spark: SparkSession, tables_dir: str, all_columns: bool) -> DataFrame:
-    train, model, scored = _fit_and_score(spark, tables_dir, all_columns)
+    trained, model, scored = _fit_and_score(spark, tables_dir, all_columns)
     path = new_work_dir(spark, "naive-bayes-predictions")
     store.write_records(scored.select("id", "label", "prediction"), path)
     written = spark.read.parquet(path)
     labels = model.select(F.countDistinct("label")).scalar()
-    trained = train.select(F.count(F.lit(1))).scalar()
-    return NB.accuracy_summary(written, labels, trained)
+    return NB.accuracy_summary(written, labels, F.lit(trained))
 
 
 def class_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

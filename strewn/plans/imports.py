@@ -140,13 +140,31 @@ def upsert_into_store(spark: SparkSession, updates: DataFrame, store_path: str |
     return spark.read.parquet(out_path)
 
 
+def import_by_id(lines: DataFrame, store_path: str | None, out_path: str, quarantine_path: str) -> DataFrame:
+    """Merge the accepted lines into a store by record id, as a new version at ``out_path``.
+
+    Importing the same lines again, with the last version as ``store_path``,
+    leaves the store as it is.  Rejected lines are quarantined with a reason.
+    """
+    checked = L.validate_lines(lines)
+    store.write_records(L.rejected_lines(checked), quarantine_path, mode="append")
+    latest = idempotent_records(L.accepted_records(checked))
+    return upsert_into_store(lines.sparkSession, latest, store_path, out_path).select(*L.ACCEPTED_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs on the landing_lines table
 # ---------------------------------------------------------------------------
 def landings_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Import every raw line; return the accepted rows as written to the store."""
+    """Import every raw line; return the accepted rows as written to the store.
+
+    The store's schema with the number of accepted rows, and the preview of the
+    first locations, are written beside it.
+    """
     work = new_work_dir(spark, "landings-import")
     result = import_lines(tables.landing_lines(spark, tables_dir), f"{work}/store", f"{work}/quarantine")
+    store.write_records(result.schema.withColumn("accepted_rows", F.lit(result.accepted)), f"{work}/schema")
+    store.write_records(result.preview, f"{work}/preview")
     return spark.read.parquet(result.store_path).select(*L.ACCEPTED_COLUMNS)
 
 
@@ -173,7 +191,4 @@ def named_schema_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landings_idempotent_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import keyed by record id: the last accepted line per id wins; rejected lines are quarantined."""
     work = new_work_dir(spark, "landings-idempotent-import")
-    checked = L.validate_lines(tables.landing_lines(spark, tables_dir))
-    store.write_records(L.rejected_lines(checked), f"{work}/quarantine", mode="append")
-    latest = idempotent_records(L.accepted_records(checked))
-    return upsert_into_store(spark, latest, None, f"{work}/store").select(*L.ACCEPTED_COLUMNS)
+    return import_by_id(tables.landing_lines(spark, tables_dir), None, f"{work}/store", f"{work}/quarantine")

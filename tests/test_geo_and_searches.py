@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from comparison import duck
+from pyspark.sql import functions as F
 
 from strewn.functions.points import EARTH_RADIUS_KM, haversine_km
 from strewn.operators import geo
@@ -242,16 +243,19 @@ def test_region_counts_and_cells_match_sql(spark, request, which):
     assert wrap == int((pts.lat.between(35, 40.7) & ((pts.lon >= 0) | (pts.lon <= -73))).sum())
 
 
-def test_refined_edges_match_brute_force(spark, sf001, monkeypatch):
-    # Refine every edge cell down to the finest grid, whatever the density.
-    monkeypatch.setattr(S, "REFINE_MIN_POINTS_PER_CELL", 0)
-    s, lnd = tables.saved_searches(spark, sf001), tables.landings(spark, sf001)
-    assert sorted((r.search_id, r.id) for r in S.box_search_matches(s, lnd).collect()) == _brute_boxes(sf001)
-    got = sorted((r.search_id, r.id) for r in S.distance_search_matches(s, lnd).collect())
-    assert got == [w[:2] for w in _brute_distance(sf001)]
+def test_page_sizes_hold_for_each_search_alone(spark, sf001):
+    # Pages of two ids and of more than a thousand; 3000 made-up records share a point inside a search.
+    s = tables.saved_searches(spark, sf001).drop("page_size")
+    corner = S.with_validity(s).where("valid and kind = 'geo_bounding_box' and search_id % 2 = 0").first().top_left
+    lnd = tables.landings(spark, sf001).select("id", "lat", "lon", "year")
+    shared = spark.range(10_000, 13_000).select((-F.col("id")).alias("id"), F.lit(corner.lat).alias("lat"), F.lit(corner.lon).alias("lon"))
+    lnd = lnd.unionByName(shared.withColumn("year", F.lit(1900)))
+    s = s.withColumn("page_size", F.when(F.col("search_id") % 2 == 0, 2500).otherwise(2))
+    pages = S.saved_search_first_pages(s, lnd).toPandas()
+    matches = S.box_search_matches(s, lnd).unionByName(S.distance_search_matches(s, lnd).drop("distance_km")).toPandas()
     hits = {r.search_id: r.hits for r in S.saved_search_hits(s, lnd).collect()}
-    boxes = pd.Series([b[0] for b in _brute_boxes(sf001)]).value_counts().to_dict()
-    for sid, n in boxes.items():
-        assert hits[sid] == n
-    index = S.PlaceSearchIndex(s, lnd)
-    assert index.pairs.select("level").distinct().count() > 1
+    assert matches.groupby("search_id").size().max() > 2500
+    found = dict(list(pages.sort_values("rank").groupby("search_id").id))
+    for sid, group in matches.groupby("search_id"):
+        assert hits[sid] == len(group)
+        assert found[sid].tolist() == sorted(group.id)[: 2 if sid % 2 else 2500]

@@ -186,6 +186,39 @@ def test_naive_bayes_uses_labels_not_indexes(spark):
     assert got == [5, 7, 31]
 
 
+def test_naive_bayes_scores_many_labels_in_blocks():
+    # Made-up model of 600 labels, more than one block; labels 300 and 599 tie.
+    random = np.random.default_rng(1)
+    labels, priors, theta = np.arange(600) * 2, random.normal(size=600), random.normal(size=(20, 600))
+    priors[599], theta[:, 599] = priors[300], theta[:, 300]
+    rows = [random.integers(0, 20, n) for n in (0, 1, 5, 9, 0)]
+    got = naive_bayes.best_labels(rows, None, labels, priors, theta)
+    want = [labels[np.round(priors + theta[row].sum(axis=0), 9).argmax()] for row in rows]
+    assert got.tolist() == want
+
+
+def test_class_classifier_counts(spark, sf001):
+    report = classify.class_classifier(spark, sf001).first()
+    parts = {r.id: r.part for r in classify.train_test_split(spark, sf001).collect()}
+    landings = pd.read_parquet(f"{sf001}/landings.parquet", columns=["id", "recclass"])
+    types = pd.read_parquet(f"{sf001}/class_types.parquet")
+    part = landings.merge(types, left_on="recclass", right_on="type").id.map(parts).value_counts()
+    assert (report.trained, report.tested) == (part["train"], part["test"])
+    scored = classify.naive_bayes_predict(spark, sf001)
+    assert report.correct == scored.where("label = prediction").count()
+
+
+def test_import_by_id_twice_into_one_store(spark, sf001, tmp_path):
+    lines = tables.landing_lines(spark, sf001)
+    old = imports.import_by_id(lines.where("line_no % 2 = 0"), None, f"{tmp_path}/v1", f"{tmp_path}/bad1")
+    both = imports.import_by_id(lines, f"{tmp_path}/v1", f"{tmp_path}/v2", f"{tmp_path}/bad2")
+    again = imports.import_by_id(lines, f"{tmp_path}/v2", f"{tmp_path}/v3", f"{tmp_path}/bad3")
+    fresh = imports.landings_idempotent_import(spark, sf001)
+    assert 0 < old.count() < both.count()
+    for table in (both, again):
+        assert table.exceptAll(fresh).isEmpty() and fresh.exceptAll(table).isEmpty()
+
+
 def test_region_classifier_is_degenerate(spark, sf001):
     rows = classify.region_classifier(spark, sf001).collect()
     assert {r.prediction for r in rows} == {1.0}
