@@ -23,15 +23,15 @@ def fixed_decimal(x, scale: int) -> Column:
     Non-finite values and nulls give null.
     """
     x = _col(x)
-    return F.when(is_finite(x), x.try_cast(DecimalType(38, scale)).cast("string"))
+    # Doubles too large for a decimal column are whole numbers; the formatter writes all their digits.
+    text = F.coalesce(x.try_cast(DecimalType(38, scale)).cast("string"), F.format_string(f"%.{scale}f", x))
+    return F.when(is_finite(x), text)
 
 
 def fixed_decimal_or_nan(x, scale: int) -> Column:
     """As ``fixed_decimal``, but non-finite values are written ``NaN``."""
     x = _col(x)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(~is_finite(x), F.lit("NaN")).otherwise(
-        x.try_cast(DecimalType(38, scale)).cast("string")
-    )
+    return F.when(~is_finite(x), F.lit("NaN")).otherwise(fixed_decimal(x, scale))
 
 
 def class_text(c="recclass") -> Column:

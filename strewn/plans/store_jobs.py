@@ -108,7 +108,7 @@ def store_year_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records found in 1800-2000, read from a store partitioned by century; other centuries are not listed."""
     path = new_work_dir(spark, "store-by-century")
     store.write_partitioned_by_century(tables.landings(spark, tables_dir), path)
-    return store.year_range_scan(store.read_partitioned_by_century(spark, path), 1800, 2000).select(*tables.LANDINGS_COLUMNS, "century")
+    return store.year_range_scan(spark, path, 1800, 2000).select(*tables.LANDINGS_COLUMNS, "century")
 
 
 def landings_text_restore(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ per-record field maps.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +81,21 @@ def read_partitioned_by_century(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDINGS_SCHEMA + ", century int").parquet(path)
 
 
-def year_range_scan(store: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Rows of a century-partitioned store with year in [lo, hi].
+def year_range_scan(spark: SparkSession, path: str, lo: int, hi: int) -> DataFrame:
+    """Rows of the century-partitioned store at ``path`` with year in [lo, hi].
 
-    The added century predicate is on the partition column, so only the
-    folders that can hold the range are listed and read.
+    Only the folders of centuries that can hold the range are listed.
     """
-    return store.where(
-        F.col("century").between(lo // 100, hi // 100) & F.col("year").between(lo, hi)
-    )
+    folders = ",".join(f"century={c}" for c in range(lo // 100, hi // 100 + 1))
+    reader = spark.read.schema(LANDINGS_SCHEMA + ", century int").option("basePath", path)
+    try:
+        store = reader.parquet(f"{path}/{{{folders}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No such century is stored; a missing store still fails here.
+        store = reader.parquet(path)
+    return store.where(F.col("century").between(lo // 100, hi // 100) & F.col("year").between(lo, hi))
 
 
 def export_text_lines(landings: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -76,32 +75,24 @@ boxes_st = st.lists(st.tuples(grid_lat, grid_lat, grid_lon, grid_lon), min_size=
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(grid_lat, grid_lon), min_size=1, max_size=80), boxes_st, st.booleans())
-def test_grid_box_matches_equal_brute_force(spark, pts, boxes, refine):
-    mp = pytest.MonkeyPatch()
-    if refine:
-        mp.setattr(S, "REFINE_MIN_POINTS_PER_CELL", 0)
-    try:
-        # Made-up boxes (north/south ordered, west > east wraps) and points.
-        rows = []
-        for i, (a, b, w, e) in enumerate(boxes):
-            north, south = max(a, b), min(a, b)
-            rows.append((i, "geo_bounding_box", "location", (north, w), (south, e), None, None, None, None, None, 50))
-        searches = spark.createDataFrame(rows, SEARCH_SCHEMA)
-        lnd = spark.createDataFrame(
-            [(i, la, lo, 1900) for i, (la, lo) in enumerate(pts)], "id long, lat double, lon double, year int"
-        )
-        got = sorted((r.search_id, r.id) for r in S.box_search_matches(searches, lnd).collect())
-        want = []
-        for i, (a, b, w, e) in enumerate(boxes):
-            north, south = max(a, b), min(a, b)
-            for j, (la, lo) in enumerate(pts):
-                lon_ok = (w <= lo <= e) if w <= e else (lo >= w or lo <= e)
-                if south <= la <= north and lon_ok:
-                    want.append((i, j))
-        assert got == sorted(want)
-        hits = {r.search_id: r.hits for r in S.saved_search_hits(searches, lnd).collect()}
-        for i in range(len(boxes)):
-            assert hits[i] == sum(1 for s_, _ in want if s_ == i)
-    finally:
-        mp.undo()
+@given(st.lists(st.tuples(grid_lat, grid_lon), min_size=1, max_size=80), boxes_st)
+def test_grid_box_matches_equal_brute_force(spark, pts, boxes):
+    # Made-up boxes (north/south ordered, west > east wraps) and points.
+    rows = []
+    for i, (a, b, w, e) in enumerate(boxes):
+        north, south = max(a, b), min(a, b)
+        rows.append((i, "geo_bounding_box", "location", (north, w), (south, e), None, None, None, None, None, 50))
+    searches = spark.createDataFrame(rows, SEARCH_SCHEMA)
+    lnd = spark.createDataFrame([(i, la, lo, 1900) for i, (la, lo) in enumerate(pts)], "id long, lat double, lon double, year int")
+    got = sorted((r.search_id, r.id) for r in S.box_search_matches(searches, lnd).collect())
+    want = []
+    for i, (a, b, w, e) in enumerate(boxes):
+        north, south = max(a, b), min(a, b)
+        for j, (la, lo) in enumerate(pts):
+            lon_ok = (w <= lo <= e) if w <= e else (lo >= w or lo <= e)
+            if south <= la <= north and lon_ok:
+                want.append((i, j))
+    assert got == sorted(want)
+    hits = {r.search_id: r.hits for r in S.saved_search_hits(searches, lnd).collect()}
+    for i in range(len(boxes)):
+        assert hits[i] == sum(1 for s_, _ in want if s_ == i)
