@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strewn.functions.points import parse_location
 from strewn.functions.text import fixed_decimal_or_nan, import_date_text
+from strewn.session import new_work_dir
 from strewn.sources.tables import LANDINGS_COLUMNS, LANDINGS_SCHEMA, RECORD_COLUMNS
 
 # Schema of the conformed store: year as a date, location as a point.
@@ -37,6 +38,17 @@ def read_records(spark: SparkSession, path: str, schema: str = LANDINGS_SCHEMA,
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back.
+
+    Later steps then neither repeat the work nor depend on executors that may be
+    lost, and the planner knows the table's real size.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conform_records(landings: DataFrame) -> DataFrame:
     """Give stored fields their declared types.
 
