@@ -8,10 +8,16 @@ back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strewn.operators import classes, geo, records
+from strewn.operators import classes, geo, history, records
+from strewn.plans import imports
 from strewn.session import new_work_dir
 from strewn.sources import lines, store, tables
+from strewn.sources.store import write_records
+from strewn.sources.versions import VersionedStore
+
+RECORD_SCHEMA = tables.LANDINGS_SCHEMA.removesuffix(", imported_at timestamp")
 
 
 def store_conform_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +127,61 @@ def landings_text_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_records(lines.rejected_lines(read), f"{work}/rejected")
     store.write_records(lines.accepted_records(read).drop("line_no"), f"{work}/store")
     return spark.read.parquet(f"{work}/store")
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that the store has held of each record, and when it was current."""
+    return history.record_history(tables.landings(spark, tables_dir))
+
+
+def refresh(store: VersionedStore, new_lines: DataFrame, reports: DataFrame, quarantine_path: str) -> DataFrame:
+    """Import lines by id, apply the change feed, and write the result as the store's next version.
+
+    Returns ``(id, change)`` for the records that differ from the version before.
+    Rejected lines go to ``quarantine_path`` with a reason.  Repeating a refresh
+    changes nothing.
+    """
+    before = store.latest()
+    checked = lines.validate_lines(new_lines)
+    write_records(lines.rejected_lines(checked), quarantine_path)
+    imported = imports.idempotent_records(lines.accepted_records(checked)).select(*tables.RECORD_COLUMNS)
+    merged = store.read(before).join(imported.select("id"), "id", "left_anti").select(*tables.RECORD_COLUMNS).unionByName(imported)
+    after = store.replace(records.apply_winning_reports(merged, records.winning_reports(reports)))
+    return history.changes(store.read(before), store.read(after))
+
+
+def store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a store of the current landings with the new lines and reports; returns what changed."""
+    work = new_work_dir(spark, "store-refresh")
+    store = VersionedStore(spark, f"{work}/store", RECORD_SCHEMA, ())
+    store.replace(records.latest_by_id(tables.landings(spark, tables_dir)).select(*tables.RECORD_COLUMNS))
+    return refresh(store, tables.landing_lines(spark, tables_dir), tables.landing_reports(spark, tables_dir), f"{work}/quarantine")
+
+
+def import_quarter(store: VersionedStore, rows: DataFrame, quarter: int) -> int:
+    """Merge one quarter's rows as a new version that notes its effect; a quarter already imported makes none."""
+    if store.about()["batches"].get("quarters", -1) >= quarter:
+        return store.latest()
+    last = store.latest()
+    old = store.read(last).select("id", history.values().alias("old"), F.lit(True).alias("known"))
+    new = store.current(rows).select("id", history.values().alias("new")).join(old, "id", "left")
+    same = F.col("old").eqNullSafe(F.col("new"))
+    added, changed = new.agg(F.count_if(F.col("known").isNull()), F.count_if(F.col("known") & ~same)).first()
+    held = added + (store.about(last)["note"].get("records", 0) if last else 0)
+    note = {"records": held, "added": added, "changed": changed, "unchanged": held - added - changed}
+    return store.merge(rows, "quarters", quarter, note)
+
+
+def store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the landings quarter by quarter, each as a version of the store; returns each import's effect."""
+    order = ("imported_at", "mass", *(c for c in records.VALUE_FIELDS if c != "mass"))
+    store = VersionedStore(spark, new_work_dir(spark, "store-versions"), tables.LANDINGS_SCHEMA, order)
+    landings = tables.landings(spark, tables_dir)
+    first_day = F.trunc("imported_at", "quarter")
+    quarters = [r[0] for r in landings.select(first_day.alias("q")).distinct().orderBy("q").collect()]
+    effects = []
+    for quarter in quarters:
+        version = import_quarter(store, landings.where(first_day == quarter), 4 * quarter.year + quarter.month // 3)
+        note = store.about(version)["note"]
+        effects.append((version, quarter, *(note[c] for c in ("records", "added", "changed", "unchanged"))))
+    return spark.createDataFrame(effects, "version int, quarter_start date, records long, added long, changed long, unchanged long")

@@ -82,9 +82,9 @@ def test_store_partitioned_by_century_prunes(spark, sf001):
     back = store.read_partitioned_by_century(spark, path)
     assert back.drop("century").exceptAll(tables.landings(spark, sf001)).count() == 0
     assert back.count() == tables.landings(spark, sf001).count()
-    scan = store.year_range_scan(back, 1800, 1899)
-    plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(century" in plan
+    scan = store.year_range_scan(spark, path, 1800, 1899)
+    assert {file.split("century=")[1].split("/")[0] for file in scan.inputFiles()} == {"18"}
+    assert store.year_range_scan(spark, path, 5000, 5100).count() == 0
     assert scan.count() == tables.landings(spark, sf001).where("year between 1800 and 1899").count()
 
 
@@ -318,15 +318,19 @@ def test_counts_stream_batches_and_restart(spark, sf001):
     assert got == sorted(tuple(r) for r in reports.counts_by_region(spark, sf001).collect())
 
 
-def test_upsert_stream_matches_batch_merge(spark, sf001):
-    src = _split_table(spark, f"{sf001}/landing_reports.parquet", "reports", 7, "received_at")
+def test_upsert_stream_merges_each_batch(spark, sf001):
+    src = _split_table(spark, f"{sf001}/landing_reports.parquet", "reports", 5, "received_at")
     work = tempfile.mkdtemp(prefix="strewn-upsert-stream-")
-    for mf in (3, 1):
-        reports_stream.start_upsert_stream(spark, src, f"{work}/winners", f"{work}/ck", max_files_per_trigger=mf).awaitTermination()
-    got = reports_stream.merged_store(spark, tables.landings(spark, sf001), f"{work}/winners")
+    kept = reports_stream.new_reports_store(spark, f"{work}/store", tables.landings(spark, sf001))
+    for _ in range(2):  # the second run has nothing left to read
+        reports_stream.start_upsert_stream(spark, src, kept, f"{work}/ck", max_files_per_trigger=2).awaitTermination()
+        assert kept.latest() == 4
+    got = reports_stream.records_of(kept)
     want = store_jobs.landings_upsert_reports(spark, sf001)
     assert got.count() == want.count()
     assert got.select("id").exceptAll(want.select("id")).count() == 0
+    # A batch that was merged before a stop, but not yet noted by the stream, comes again.
+    assert kept.merge(kept.read(1), f"{work}/ck", 2) == 4
 
 
 def test_windowed_counts_drop_only_late_reports(spark, sf001):
