@@ -7,7 +7,6 @@ text is cut into windows whole, and its windows' probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
 TRAINING_TEXTS = 1000  # of each language, about; the fit's only sample
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+TRAINING_WINDOWS = 3  # of each sampled text, chosen at random; the fit sees no others
+AT_ONCE = 4096  # windows, about, that are classified together
 
 
 def windows(text: str) -> np.ndarray:
@@ -62,14 +62,14 @@ class ByteNetwork:
         return np.concatenate([self.output(np.concatenate([r.max(axis=1) for r in self.responses(p)], axis=1)) for p in parts])
 
 
-def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.01, seed: int = 1) -> ByteNetwork:
-    """Fit by Adam on a few windows of each text; the same input gives the same network."""
+def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.01, seed: int = 1, per_text: int = TRAINING_WINDOWS) -> ByteNetwork:
+    """Fit by Adam on ``per_text`` windows of each text; the same input gives the same network."""
     random = np.random.default_rng(seed)
     names = sorted(set(languages))
     picked, labels = [], []
     for text, language in zip(texts, languages):
         rows = windows(text)
-        for row in rows[random.permutation(len(rows))[:3]]:
+        for row in rows[random.permutation(len(rows))[:per_text]]:
             picked.append(row)
             labels.append(names.index(language))
     rows, labels = np.array(picked, dtype=np.uint8).reshape(-1, WINDOW), np.array(labels, dtype=np.int64)
@@ -126,10 +126,26 @@ def predicted_language(text: Column, network: ByteNetwork) -> Column:
         names = np.array([*network.languages, UNKNOWN], dtype=object)
         for texts in batches:
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            places, rows = [], []
+
+            def classify() -> None:
+                starts = np.cumsum([0, *map(len, rows[:-1])])
+                means = np.add.reduceat(network.probabilities(np.concatenate(rows)), starts) / np.array([[len(r)] for r in rows])
+                best[places], score[places] = means.argmax(axis=1), np.minimum(means.max(axis=1), 1.0)
+                places.clear()
+                rows.clear()
+
+            waiting = 0
             for i, text in enumerate(texts):
-                if text and network.languages and _LETTER.search(text):
-                    mean = network.probabilities(windows(text)).mean(axis=0)
-                    best[i], score[i] = mean.argmax(), min(float(mean.max()), 1.0)
+                if text and network.languages and any(map(str.isalpha, text)):
+                    places.append(i)
+                    rows.append(windows(text))
+                    waiting += len(rows[-1])
+                    if waiting >= AT_ONCE:
+                        classify()
+                        waiting = 0
+            if rows:
+                classify()
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
     return predict(text)
