@@ -1,7 +1,7 @@
-"""K-means clustering of landing points.
+"""K-means clustering of landing points, or of any numeric columns of chosen records.
 
-Points are the parsed location points of the records; distance is plain
-Euclidean on (lat, lon) degrees, so this is not a spherical clustering.
+By default points are the parsed location points of the records; distance is
+plain Euclidean on the unscaled columns, so this is not a spherical clustering.
 
 Design for scale:
 
@@ -18,6 +18,9 @@ Design for scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from strewn.operators.counts import parsed_points
 
+PLACE = ("lat", "lon")
 DEFAULT_K = 3
 DEFAULT_MAX_ITER = 10
 DEFAULT_SEED = 11
@@ -37,69 +41,69 @@ def weighted_points(landings: DataFrame) -> DataFrame:
     return parsed_points(landings, keep=()).groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def with_features(points: DataFrame) -> DataFrame:
-    """Add the ``features`` vector ``[lat, lon]`` (unscaled degrees) for pyspark.ml."""
-    return VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
+def _point(columns: Sequence[str] = PLACE) -> list[Column]:
+    return [F.col(c) for c in columns]
+
+
+def with_features(points: DataFrame, columns: Sequence[str] = PLACE) -> DataFrame:
+    """Add the ``features`` vector of the unscaled ``columns`` for pyspark.ml."""
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
 
 
-def fit_centres(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED):
-    """Fit k-means on weighted points; return centres ``[(lat, lon)]`` sorted by (lon, lat).
+def fit_centres(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED, columns: Sequence[str] = PLACE):
+    """Fit k-means on weighted points; return centres, sorted by their last column, then the one before it, and so on.
 
-    ``points`` has columns ``lat``, ``lon`` and ``w``; it should be persisted
+    ``points`` has the ``columns`` and the weight ``w``; it should be persisted
     by the caller when several fits share it.
     """
-    feats = points if "features" in points.columns else with_features(points)
+    feats = points if "features" in points.columns else with_features(points, columns)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, weightCol="w", featuresCol="features").fit(feats)
-    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    return sorted(centres, key=lambda c: (c[1], c[0]))
+    centres = [tuple(map(float, c)) for c in model.clusterCenters()]
+    return sorted(centres, key=lambda c: c[::-1])
 
 
-def _sq_dist(lat: Column, lon: Column, centre) -> Column:
-    return F.pow(lat - F.lit(centre[0]), 2) + F.pow(lon - F.lit(centre[1]), 2)
+def _sq_dist(point: Sequence[Column], centre) -> Column:
+    first, *rest = (F.pow(x - F.lit(c), 2) for x, c in zip(point, centre))
+    return sum(rest, first)
 
 
-def nearest_cluster(lat: Column, lon: Column, centres) -> Column:
-    """Index of the nearest centre, ties to the lower index; null for a null point."""
-    dists = [_sq_dist(lat, lon, c) for c in centres]
+def nearest_cluster(point: Sequence[Column], centres) -> Column:
+    """Index of the nearest centre, ties to the lower index; null where a coordinate is."""
+    dists = [_sq_dist(point, c) for c in centres]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     expr = None
     for i in reversed(range(len(centres))):
         expr = F.when(dists[i] == best, F.lit(i)) if expr is None else F.when(dists[i] == best, F.lit(i)).otherwise(expr)
-    return F.when(lat.isNotNull() & lon.isNotNull(), expr).cast("int")
+    return F.when(reduce(Column.__and__, (x.isNotNull() for x in point)), expr).cast("int")
 
 
-def min_sq_dist(lat: Column, lon: Column, centres) -> Column:
-    dists = [_sq_dist(lat, lon, c) for c in centres]
+def min_sq_dist(point: Sequence[Column], centres) -> Column:
+    dists = [_sq_dist(point, c) for c in centres]
     return F.least(*dists) if len(dists) > 1 else dists[0]
 
 
-def _centre_cols(cluster: Column, centres):
-    lat = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), cluster + 1)
-    lon = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), cluster + 1)
-    return lat, lon
+def _centre_cols(cluster: Column, centres) -> list[Column]:
+    return [F.element_at(F.array(*map(F.lit, values)), cluster + 1) for values in zip(*centres)]
 
 
 def cost(points: DataFrame, centres) -> DataFrame:
     """Sum over points (weighted) of the squared distance to the nearest centre."""
-    return points.agg(F.sum(F.col("w") * min_sq_dist(F.col("lat"), F.col("lon"), centres)).alias("cost"))
+    return points.agg(F.sum(F.col("w") * min_sq_dist(_point(), centres)).alias("cost"))
 
 
-def cluster_summary(points: DataFrame, centres) -> DataFrame:
-    """One row per cluster: ``(cluster, center_lat, center_lon, n, cost)``."""
-    assigned = points.withColumn("cluster", nearest_cluster(F.col("lat"), F.col("lon"), centres)).withColumn(
-        "d", F.col("w") * min_sq_dist(F.col("lat"), F.col("lon"), centres)
-    )
+def cluster_summary(points: DataFrame, centres, columns: Sequence[str] = PLACE) -> DataFrame:
+    """One row per cluster: ``cluster``, its centre as ``center_<column>``, ``n``, and ``cost``, which is that of all clusters."""
+    point = _point(columns)
+    assigned = points.withColumn("cluster", nearest_cluster(point, centres)).withColumn("d", F.col("w") * min_sq_dist(point, centres))
     per = assigned.groupBy("cluster").agg(F.sum("w").cast("bigint").alias("n"), F.sum("d").alias("cost_part"))
     total = per.select(F.sum("cost_part")).scalar()
-    clat, clon = _centre_cols(F.col("cluster"), centres)
-    return per.select(
-        F.col("cluster").cast("int"), clat.alias("center_lat"), clon.alias("center_lon"), "n", total.alias("cost")
-    )
+    centre = [c.alias(f"center_{name}") for c, name in zip(_centre_cols(F.col("cluster"), centres), columns)]
+    return per.select(F.col("cluster").cast("int"), *centre, "n", total.alias("cost"))
 
 
 def assign(df: DataFrame, centres, lat="point_lat", lon="point_lon") -> DataFrame:
     """Add ``cluster``, ``center_lat`` and ``center_lon`` for each row's point (nulls without one)."""
-    cl = nearest_cluster(F.col(lat), F.col(lon), centres)
+    cl = nearest_cluster(_point((lat, lon)), centres)
     df = df.withColumn("cluster", cl)
     clat, clon = _centre_cols(F.col("cluster"), centres)
     return df.withColumn("center_lat", clat).withColumn("center_lon", clon)
@@ -114,7 +118,7 @@ def member_lists(points: DataFrame, centres, cap: int = MEMBER_CAP) -> DataFrame
     as still fits under the cap, and only then are the lists collected, so no
     task ever holds more than ``cap`` points of a cluster.
     """
-    assigned = points.withColumn("cluster", nearest_cluster(F.col("lat"), F.col("lon"), centres))
+    assigned = points.withColumn("cluster", nearest_cluster(_point(), centres))
     sizes = assigned.groupBy("cluster").agg(F.sum("w").cast("bigint").alias("n"))
     w = Window.partitionBy("cluster").orderBy("lat", "lon")
     firsts = assigned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
@@ -158,8 +162,8 @@ class PersistedPoints:
     does not cache its own) and the summaries built after them.
     """
 
-    def __init__(self, landings: DataFrame):
-        self.points = with_features(weighted_points(landings)).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, points: DataFrame, columns: Sequence[str] = PLACE):
+        self.points = with_features(points, columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> DataFrame:
         return self.points

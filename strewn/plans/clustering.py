@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strewn.functions.points import with_parsed_point
-from strewn.operators import counts
+from strewn.functions.points import is_valid_point, with_parsed_point
+from strewn.functions.text import in_year_range
 from strewn.operators import kmeans as K
 from strewn.session import checkpoint_root, new_work_dir
 from strewn.sources import store, tables
@@ -19,7 +19,7 @@ from strewn.sources import store, tables
 
 def _fit(spark: SparkSession, tables_dir: str, k: int = K.DEFAULT_K):
     landings = tables.landings(spark, tables_dir)
-    with K.PersistedPoints(landings) as pts:
+    with K.PersistedPoints(K.weighted_points(landings)) as pts:
         centres = K.fit_centres(pts, k)
     return landings, centres
 
@@ -32,7 +32,7 @@ def _with_fitted_points(spark: SparkSession, tables_dir: str, build, k: int = K.
     """
     checkpoint_root(spark)
     landings = tables.landings(spark, tables_dir)
-    with K.PersistedPoints(landings) as pts:
+    with K.PersistedPoints(K.weighted_points(landings)) as pts:
         centres = K.fit_centres(pts, k)
         return build(pts, centres).checkpoint()
 
@@ -73,7 +73,7 @@ def cluster_member_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of k-means fits for k from 2 to 8, to choose k; written and read back."""
     landings = tables.landings(spark, tables_dir)
-    with K.PersistedPoints(landings) as pts:
+    with K.PersistedPoints(K.weighted_points(landings)) as pts:
         sweep = K.k_sweep(pts, range(2, 9))
         path = new_work_dir(spark, "kmeans-sweep")
         store.write_records(sweep, path)
@@ -96,11 +96,21 @@ def landing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     landings = tables.landings(spark, tables_dir)
     work = new_work_dir(spark, "landing-clusters")
-    with K.PersistedPoints(landings) as pts:
+    with K.PersistedPoints(K.weighted_points(landings)) as pts:
         centres = K.fit_centres(pts)
         rows = with_parsed_point(landings.select("id", "location")).select("id", "point_lat", "point_lon")
         store.write_records(K.assign(rows, centres), f"{work}/assignments")
         store.write_records(K.member_lists(pts, centres), f"{work}/members")
-        store.write_records(counts.point_frequencies(landings), f"{work}/point_frequencies")
+        store.write_records(pts.select("lat", "lon", F.col("w").cast("bigint").alias("n")), f"{work}/point_frequencies")
         store.write_records(K.cluster_summary(pts, centres), f"{work}/summary")
     return spark.read.parquet(f"{work}/summary")
+
+
+def place_year_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three clusters, by place and year together, of the records found in 1700-2050."""
+    columns = ("lat", "lon", "year")
+    chosen = tables.landings(spark, tables_dir).where(in_year_range("year", 1700, 2050) & is_valid_point())
+    weighted = chosen.groupBy(*columns).agg(F.count("*").cast("double").alias("w"))
+    checkpoint_root(spark)
+    with K.PersistedPoints(weighted, columns) as points:
+        return K.cluster_summary(points, K.fit_centres(points, columns=columns), columns).checkpoint()

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strewn.operators import counts, geo, records
+from strewn.operators import counts, geo, map_cells, records
 from strewn.sources import tables
 
 
@@ -123,3 +123,13 @@ def class_mass_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def named_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records in five named boxes: Antarctica, Sahara, Arabia, Pacific (across the 180 meridian) and Arctic."""
     return geo.counts_in_boxes(tables.landings(spark, tables_dir), NAMED_REGIONS)
+
+
+def adaptive_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that cover the globe, smaller where records are dense, each with at most 100 records."""
+    return map_cells.adaptive_cells(tables.landings(spark, tables_dir))
+
+
+def find_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-degree cells with records, scored by how far they and their neighbours exceed an even spread."""
+    return map_cells.find_hot_spots(tables.landings(spark, tables_dir))

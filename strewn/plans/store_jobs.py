@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strewn.operators import classes, geo, history, records
 from strewn.plans import imports
 from strewn.session import new_work_dir
-from strewn.sources import lines, store, tables
+from strewn.sources import lines, place_store, store, tables
 from strewn.sources.store import write_records
 from strewn.sources.versions import VersionedStore
 
@@ -134,6 +134,11 @@ def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.record_history(tables.landings(spark, tables_dir))
 
 
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every report the fields in which it differs from the record as the store held it at that time."""
+    return history.report_corrections(tables.landing_reports(spark, tables_dir), tables.landings(spark, tables_dir))
+
+
 def refresh(store: VersionedStore, new_lines: DataFrame, reports: DataFrame, quarantine_path: str) -> DataFrame:
     """Import lines by id, apply the change feed, and write the result as the store's next version.
 
@@ -185,3 +190,17 @@ def store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         note = store.about(version)["note"]
         effects.append((version, quarter, *(note[c] for c in ("records", "added", "changed", "unchanged"))))
     return spark.createDataFrame(effects, "version int, quarter_start date, records long, added long, changed long, unchanged long")
+
+
+# A box of the north Atlantic and southern Europe.
+PLACE_SCAN_BOX = geo.Box(south=35.0, north=40.7, west=-73.0, east=0.0)
+
+
+def store_place_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in a small box, read from a store laid out by place; the files and which of them it opens are listed beside it."""
+    path = new_work_dir(spark, "store-by-place")
+    landings = tables.landings(spark, tables_dir)
+    # At least a few dozen files, so that small stores can be searched in part too.
+    place_store.write_by_place(landings, path, min(place_store.ROWS_PER_FILE, 1 + landings.count() // 64))
+    write_records(place_store.files_in_reach(spark, path, PLACE_SCAN_BOX), f"{path}/opened")
+    return place_store.records_in_box(spark, path, PLACE_SCAN_BOX)
