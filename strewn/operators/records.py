@@ -10,7 +10,9 @@ that id to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strewn.sources.store import sql_over_view
@@ -73,6 +75,29 @@ def latest_by_id(landings: DataFrame, order=("imported_at", "mass")) -> DataFram
     return landings.groupBy("id").agg(best).select("id", *[F.col(f"_best.{c}").alias(c) for c in LANDINGS_COLUMNS[1:]])
 
 
+def class_medians(weighed: DataFrame) -> DataFrame:
+    """``(recclass, median_mass)``: the exact middle mass of each class, or the mean of the middle two.
+
+    Masses are first counted in narrow ranges, and the counts tell which ranges hold
+    the middle.  Only masses within these are then put in order, so no task sorts a
+    whole class.
+    """
+    span = F.floor(F.asinh("mass") * 1000).alias("span")
+    masses = weighed.groupBy("recclass", span, "mass").agg(F.count("*").alias("n"))
+    up_to, whole = Window.partitionBy("recclass").orderBy("span"), Window.partitionBy("recclass")
+    spans = masses.groupBy("recclass", "span").agg(F.sum("n").alias("n"))
+    spans = spans.select("recclass", "span", F.sum("n").over(up_to).alias("reached"), F.col("n").alias("held"), F.sum("n").over(whole).alias("total"))
+    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = spans.where((F.col("reached") >= low) & (F.col("reached") - F.col("held") < high))
+    # A class's middle lies in one range, or in two that follow each other.
+    before = F.min(F.col("reached") - F.col("held")).over(whole)
+    near = masses.join(middle.withColumn("before", before), ["recclass", "span"])
+    place = F.col("before") + F.sum("n").over(Window.partitionBy("recclass").orderBy("mass"))
+    placed = near.withColumn("place", place).groupBy("recclass")
+    halves = (F.min(F.when(F.col("place") >= rank, F.col("mass"))) / 2 for rank in (low, high))
+    return placed.agg(sum(halves, F.lit(0.0)).alias("median_mass"))
+
+
 def class_mass_report(landings: DataFrame) -> DataFrame:
     """Known material per class, each id counted once by its current row; an unknown class is ``''``.
 
@@ -87,9 +112,9 @@ def class_mass_report(landings: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.count("mass").alias("weighed"),
         F.sum("mass").alias("total_mass"),
-        F.median("mass").alias("median_mass"),
         heaviest.alias("top"),
     )
+    totals = totals.join(class_medians(rows.where("mass is not null")), "recclass", "left")
     return totals.select("recclass", "records", "weighed", "total_mass", "median_mass", F.col("top.mass").alias("max_mass"), (-F.col("top.last")).alias("heaviest_id"))
 
 
@@ -168,13 +193,14 @@ FROM {view} ORDER BY id LIMIT {n}
 """
 
 
-def location_preview(landings: DataFrame, n: int = 400, view: str = "landings_preview") -> DataFrame:
+def location_preview(landings: DataFrame, n: int = 400) -> DataFrame:
     """The ``n`` rows with the smallest id, each as ``'location: <text>'``.
 
     Run as SQL over a temporary view.  ``ORDER BY ... LIMIT n`` plans as a
     top-k (``TakeOrderedAndProject``): each task keeps its own ``n`` smallest
     rows, so only ``n`` rows per task move, whatever the table size.
     """
+    view = f"landings_preview_{uuid.uuid4().hex}"
     return sql_over_view(landings.select("id", "location"), view, LOCATION_PREVIEW_QUERY.format(view=view, n=int(n)))
 
 

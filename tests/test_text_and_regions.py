@@ -104,3 +104,15 @@ def test_class_masses_count_each_id_once(spark):
     frame = spark.createDataFrame(rows, "id long, recclass string, mass double, imported_at timestamp")
     got = sorted(map(tuple, records.class_mass_report(frame).collect()))
     assert got == [("", 1, 0, None, None, None, None), ("L6", 4, 3, 15.0, 7.0, 7.0, 1)]
+
+
+def test_class_medians_equal_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        sql = """
+        WITH latest AS (
+          SELECT * FROM landings QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY imported_at DESC, mass DESC NULLS LAST, recclass DESC NULLS LAST) = 1
+        )
+        SELECT coalesce(recclass, ''), median(mass) FILTER (isfinite(mass)) FROM latest GROUP BY 1
+        """
+        assert_same_rows(reports.class_mass_report(spark, folder).select("recclass", "median_mass"), duck(folder), sql)
