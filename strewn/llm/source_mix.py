@@ -63,6 +63,11 @@ def _rate(size: Column, tilt: Column, mean: Column) -> Column:
     return F.exp(F.least(tilt * size / mean, F.lit(math.log(MAX_COPIES))))
 
 
+def _total(values: Column) -> Column:
+    """Their sum, in decimals: unlike one of doubles it is the same in whatever order tasks add."""
+    return F.sum(values.cast("decimal(28,6)")).cast("double")
+
+
 def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to ``targets`` each source's ``mean`` size and the ``tilt`` with which its rates meet the target."""
     counts = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
@@ -81,7 +86,7 @@ def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         rated = counts.withColumnRenamed("source", "s").join(state, F.col("source").eqNullSafe(F.col("s")))
         rate = _rate(size, F.col("tilt"), F.col("mean"))
         slope = F.when(rate < MAX_COPIES, rate * x).otherwise(0.0)
-        sums = rated.groupBy("s").agg(F.sum(F.col("n") * size * rate).alias("taken"), F.sum(F.col("n") * size * slope).alias("slope"))
+        sums = rated.groupBy("s").agg(_total(F.col("n") * size * rate).alias("taken"), _total(F.col("n") * size * slope).alias("slope"))
         state = state.join(sums, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
         error = F.col("taken") - F.col("target")
         open_ = (F.abs(error) > TOLERANCE * F.col("target")) & (F.col("high") - F.col("low") > 1e-12)
