@@ -16,17 +16,26 @@ from strewn.llm import bpe, quality_rules, secret_scan, simhash, source_mix
 from strewn.llm.tables import read_table, stored
 
 
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row as one column ``row`` beside the columns that an operation reads.
+
+    What the operation adds can then not replace a column of the input.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
     ensemble = quality_rules.learn_quality(docs.where(~quality_rules.held_out(F.col("doc_id"))), read_table(spark, tables_dir, "labels"))
-    scored = quality_rules.with_quality(docs, ensemble)
-    return scored.where(F.col("score") >= quality_rules.THRESHOLD).select(docs.columns)
+    scored = quality_rules.with_quality(_packed(docs, "text"), ensemble)
+    return scored.where(F.col("score") >= quality_rules.THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Rows that share a doc_id and a text are one document and stay or go together;
+    rows without a doc_id stay.
     """
     groups = simhash.near_duplicate_groups(docs)
     others = groups.where("doc_id <> component_id").select("doc_id")
@@ -35,18 +44,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
-    clean = secret_scan.with_secrets(docs).withColumn("text", secret_scan.redacted(F.col("text"), F.col("secrets")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
-    return clean.select(docs.columns)
+    found = secret_scan.with_secrets(_packed(docs, "doc_id", "text"))
+    text = secret_scan.redacted(F.col("text"), F.col("secrets")).alias("text")
+    clean = found.select("row", text)
+    size = F.coalesce(F.length("text").cast("long"), F.col("row.n_chars")) if "n_chars" in docs.columns else None
+    changed = {"text": F.col("text"), "n_chars": size}
+    return clean.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once, or up to three times."""
     size = source_mix.word_count(F.col("text"))
     sizes = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
-    mixed = source_mix.with_copies(docs, source_mix.mixing_plan(sizes), size)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = source_mix.with_copies(_packed(docs, "doc_id", "source", "text"), source_mix.mixing_plan(sizes), size)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
