@@ -1,10 +1,11 @@
 """Near-duplicate embeddings: every pair of vectors with at least a given cosine.
 
 On unit vectors a cosine of ``c`` is a distance of ``sqrt(2 - 2c)``, so the
-triangle inequality holds.  Pivots divide the vectors into cells; a vector also
-visits each earlier cell in which a vector that near to it may live.  Large
-cells are cut into blocks.  Every block then compares its own vectors with one
-another and with its visitors, on its own and in bounded memory.  It reports
+triangle inequality holds.  Pivots divide the vectors into cells, and large cells
+are cut into blocks.  Of every two blocks that may hold vectors near enough to
+each other, one is visited by the other's vectors, in turns, so that none gets
+all visits.  Every block then compares its own vectors with one another and with
+its visitors, on its own and in bounded memory.  It reports
 how many links each vector has and enough of them to keep linked vectors
 connected, not all pairs.
 """
@@ -23,7 +24,7 @@ from strewn.llm.components import connected_components
 from strewn.llm.tables import read_table, stored
 
 MAX_PIVOTS = 1024
-BLOCK = 4096  # vectors of a cell that one task holds at once
+BLOCK = 2048  # vectors of a cell that one task holds at once
 CHUNK = 1024  # visitors compared at once
 
 
@@ -161,17 +162,20 @@ def links(vectors: DataFrame, cosine: float) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def places(ids: pd.Series, units: pd.Series) -> pd.Series:
-        """A vector's own block, then those it visits: earlier blocks of its cell, and earlier cells within reach."""
+        """A vector's own block, then those it visits in its own cell and in cells within reach."""
         distances = _distances(_matrix(units, size), pivots)
         cells = distances.argmin(axis=1)
         nearest = distances.min(axis=1)[:, None]
         near = (distances <= nearest + 2 * reach) & (distances <= radius + reach)
+        near[np.arange(len(cells)), cells] = True
         own = first[cells] + ids.to_numpy() % blocks[cells]
-        visited = [
-            np.concatenate([[block], np.arange(first[cell], block), *(np.arange(first[c], first[c + 1]) for c in np.flatnonzero(row[:cell]))])
-            for block, cell, row in zip(own, cells, near)
-        ]
-        return pd.Series([v.astype(np.int64) for v in visited], dtype=object)
+        visited = []
+        for block, row in zip(own, near):
+            others = np.concatenate([np.arange(first[c], first[c + 1]) for c in np.flatnonzero(row)])
+            # Of two blocks with an even sum the later one visits, otherwise the earlier one.
+            visits = (others < block) == ((others + block) % 2 == 0)
+            visited.append(np.concatenate([[block], others[visits & (others != block)]]).astype(np.int64))
+        return pd.Series(visited, dtype=object)
 
     spread = vectors.select("vec_id", "unit", F.posexplode(places("vec_id", "unit")).alias("place", "block"))
     by_block = spread.select("block", (F.col("place") > 0).alias("visits"), "vec_id", "unit").repartition("block")
