@@ -72,16 +72,19 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     turn = F.struct("place", "role", "text", "tokens", "upto")
     talks = summed.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     talks = talks.select("conv_id", "turns", _starts(F.col("turns"), budget).alias("starts"))
-    cut = talks.select("conv_id", "turns", "starts", F.posexplode("starts").alias("window", "first"))
-
-    first, all_turns = F.col("first"), F.col("turns")
-    end = F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns"))
-    own = F.slice(all_turns, first + 1, end - first)
-    system = F.when((first > 0) & (all_turns[0]["role"] == "system"), F.slice(all_turns, 1, 1)).otherwise(F.slice(all_turns, 1, 0))
-    recent = F.slice(all_turns, F.greatest(first - HISTORY_TURNS, F.lit(0)) + 1, F.least(first, F.lit(HISTORY_TURNS)))
-    before = F.get(own, F.lit(0))["upto"] - F.get(own, F.lit(0))["tokens"]
-    near = F.filter(recent, lambda t: (before - t["upto"] + t["tokens"] <= HISTORY) & ((t["place"] > 1) | (t["role"] != "system")))
-    windows = cut.select("conv_id", "window", F.concat(system, near).alias("again"), own.alias("own"))
+    all_turns = F.col("turns")
+
+    def cut(first: Column, window: Column) -> Column:
+        """A window's repeated and own turns, cut out before windows become rows: none carries the whole conversation."""
+        end = F.coalesce(F.get("starts", window + 1), F.size("turns"))
+        own = F.slice(all_turns, first + 1, end - first)
+        system = F.when((first > 0) & (all_turns[0]["role"] == "system"), F.slice(all_turns, 1, 1)).otherwise(F.slice(all_turns, 1, 0))
+        recent = F.slice(all_turns, F.greatest(first - HISTORY_TURNS, F.lit(0)) + 1, F.least(first, F.lit(HISTORY_TURNS)))
+        before = F.get(all_turns, first)["upto"] - F.get(all_turns, first)["tokens"]
+        near = F.filter(recent, lambda t: (before - t["upto"] + t["tokens"] <= HISTORY) & ((t["place"] > 1) | (t["role"] != "system")))
+        return F.struct(window.alias("window"), F.concat(system, near).alias("again"), own.alias("own"))
+
+    windows = talks.select("conv_id", F.inline(F.transform("starts", cut)))
 
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strewn.llm.tables import read_table, stored
 
 MAX_OPTIONS = 16
+WORD_BITS = 63  # trigrams that one long column can mark
 
 
 @dataclass(frozen=True)
@@ -130,28 +131,29 @@ def trigram_postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(postings: DataFrame, rules: list[Rule]) -> DataFrame:
     """``(doc_id, kinds)``: the rules whose trigram query the documents' postings satisfy."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
-    place = {t: i for i, t in enumerate(_trigrams(rules))}
-    bit = reduce(lambda rest, t: F.when(F.col("trigram") == t, F.lit(1 << place[t])).otherwise(rest), place, F.lit(0).cast("long"))
-    held = F.col("held")
+    trigrams = _trigrams(rules)
+    words = [trigrams[i : i + WORD_BITS] for i in range(0, len(trigrams), WORD_BITS)]
+
+    def held(word: list[str]) -> Column:
+        """A bit for each of the word's trigrams that a document holds."""
+        bit = reduce(lambda rest, t: F.when(F.col("trigram") == t, F.lit(1 << word.index(t))).otherwise(rest), word, F.lit(0).cast("long"))
+        return F.bit_or(bit)
 
     def whole(option: frozenset[str]) -> Column:
-        mask = sum(1 << place[t] for t in option)
-        return held.bitwiseAND(F.lit(mask).cast("long")) == mask
+        masks = {i: sum(1 << word.index(t) for t in option.intersection(word)) for i, word in enumerate(words)}
+        return reduce(lambda a, b: a & b, (F.col(f"held_{i}").bitwiseAND(F.lit(mask).cast("long")) == mask for i, mask in masks.items() if mask))
 
     satisfied = {
         kind: reduce(lambda a, b: a & b, (reduce(lambda a, b: a | b, map(whole, clause)) for clause in clauses))
         for kind, clauses in queries.items()
     }
     kinds = F.array_compact(F.array(*(F.when(passes, F.lit(kind)) for kind, passes in satisfied.items())))
-    intersected = postings.groupBy("doc_id").agg(F.bit_or(bit).alias("held"))
+    intersected = postings.groupBy("doc_id").agg(*(held(word).alias(f"held_{i}") for i, word in enumerate(words)))
     return intersected.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def _trigrams(rules: list[Rule]) -> list[str]:
-    found = sorted({t for rule in rules for clause in trigram_query(rule.pattern) for option in clause for t in option})
-    if len(found) > 63:
-        raise ValueError("the rules need more than 63 trigrams; scan with fewer rules at a time")
-    return found
+    return sorted({t for rule in rules for clause in trigram_query(rule.pattern) for option in clause for t in option})
 
 
 def matches(text: Column, rule: Rule, order: int) -> Column:
