@@ -3,14 +3,10 @@
 * Distinct points per year: HyperLogLog++ (``approx_count_distinct``) with a
   1% relative standard deviation; sketches merge across tasks, so memory per
   group is fixed whatever the data size.
-* Frequent points: two passes.  Each task summarises its partition with a
-  Misra-Gries sketch of ``k`` counters (at most ``k`` points leave a task,
-  each undercounted by at most ``n_task / (k + 1)``).  The sketches are summed
-  per point, which bounds the total undercount by ``M / (k + 1)``; points whose
-  summed estimate clears ``threshold - M / (k + 1)`` are candidates.  Their
-  number is bounded by ``1 / (threshold_share - 1 / (k + 1))``, so they are
-  broadcast and counted exactly in a second pass.  The reported counts are
-  exact and every point at or over the threshold is found.
+* Frequent points: one pass with Spark's frequent-items sketch over the points'
+  texts.  A sketch tracks a fixed number of points, so its size is bounded, and
+  errs by at most ``3.5 / slots`` of the rows, which merging does not change.
+  Sketches are merged in two steps, so that no task reads all of them.
 * Year quartiles per class: Spark's ``percentile_approx`` (a mergeable
   Greenwald-Khanna summary) with accuracy 10000, rank error at most 0.01% of
   the group's rows.
@@ -18,20 +14,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strewn.functions.text import class_text, in_year_range
 from strewn.operators.counts import parsed_points
-from strewn.session import checkpoint_root
 
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.001
-# Misra-Gries counters per task: the summed sketches undercount a point by at
-# most rows / (counters + 1), under a ten-thousandth of the rows.
-SKETCH_COUNTERS = 10000
+# Points a sketch tracks.  It has 65,536 slots for them, so counts are at most
+# 0.0054% of the rows too high.
+TRACKED_POINTS = 49152
+# Groups of tasks whose sketches are merged first.
+MERGE_GROUPS = 64
 
 
 def approx_distinct_points(landings: DataFrame, lo: int = 1700, hi: int = 2050, rsd: float = HLL_RSD) -> DataFrame:
@@ -42,61 +38,22 @@ def approx_distinct_points(landings: DataFrame, lo: int = 1700, hi: int = 2050,
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition sketch: at most ``k`` (lat, lon, count) rows, plus one row
-    with null lat / lon carrying the partition's number of points."""
-
-    def summarise(batches):
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            c = pdf.groupby(["lat", "lon"], sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _shrink(counts, k)
-        if counts is not None and len(counts):
-            out = _shrink(counts, k).reset_index()
-            out.columns = ["lat", "lon", "c"]
-            yield out.astype({"lat": "float64", "lon": "float64", "c": "int64"})
-        yield pd.DataFrame({"lat": [None], "lon": [None], "c": [rows]}).astype(
-            {"lat": "float64", "lon": "float64", "c": "int64"}
-        )
-
-    return summarise
-
-
-def _shrink(counts: "pd.Series", k: int) -> "pd.Series":
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def approx_frequent_points(landings: DataFrame, share: float = HEAVY_SHARE, counters: int = SKETCH_COUNTERS) -> DataFrame:
-    """Parsed points holding at least ``share`` of the rows with a point: ``(lat, lon, n)``."""
-    pts = parsed_points(landings, keep=())
-    checkpoint_root(landings.sparkSession)
-    # Sketches merged per point; the null point holds the number of points.
-    # The merged table is small and checkpointed, so the sketch pass runs once.
-    sketches = pts.mapInPandas(_misra_gries(counters), "lat double, lon double, c long")
-    merged = sketches.groupBy("lat", "lon").agg(F.sum("c").alias("est")).checkpoint()
-    total = merged.where(F.col("lat").isNull()).select("est").first()[0] or 0
-    if total == 0:
-        return pts.select("lat", "lon", F.lit(0).cast("bigint").alias("n")).limit(0)
-    slack = 1.0 / (counters + 1)
-    candidates = merged.where(F.col("lat").isNotNull() & (F.col("est") >= F.lit((share - slack) * total))).select(
-        "lat", "lon"
+def approx_frequent_points(landings: DataFrame, share: float = HEAVY_SHARE, tracked: int = TRACKED_POINTS) -> DataFrame:
+    """Parsed points holding at least ``share`` of the rows with a point: ``(lat, lon, n)``.
+
+    ``n`` is never below the true count and exceeds it by at most the sketch's
+    error, so every frequent enough point is found.
+    """
+    # Adding zero turns -0.0 into 0.0, which is the same place.
+    point = F.concat_ws(",", F.col("lat") + F.lit(0.0), F.col("lon") + F.lit(0.0))
+    texts = parsed_points(landings, keep=()).select(point.alias("point"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+    parts = texts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(point, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
+    found = merged.select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {tracked}))"))
+    place = F.split("item", ",")
+    return found.where(F.col("count") >= F.lit(share) * F.col("rows")).select(
+        place[0].cast("double").alias("lat"), place[1].cast("double").alias("lon"), F.col("count").alias("n")
     )
-    cand = candidates
-    if share > slack:
-        # Estimates never exceed true counts, so at most 1 / (share - slack)
-        # points can clear the cut: a proven bound for the broadcast.
-        cand = F.broadcast(candidates)
-    exact = pts.join(cand, ["lat", "lon"], "left_semi").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    return exact.where(F.col("n") >= F.lit(share * total))
 
 
 def approx_year_quantiles(landings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

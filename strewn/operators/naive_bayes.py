@@ -15,12 +15,12 @@ computed from it::
     log_prior(c)         = ln(n_c + alpha) - ln(N + C * alpha)
     log_likelihood(c, j) = ln(t_cj + alpha) - ln(T_c + B * alpha)
 
-Scoring needs every label's likelihoods for the buckets of a row.  The model,
-one number per label and bucket, grows with the label dictionary and not with
-the records, so it goes to the tasks with the function.  There numpy scores some
-rows against some labels at a time, in the same memory however many labels there
-are.  The prediction is the label with the highest score rounded to 9 places,
-the lowest label on ties.
+Scoring needs every label's likelihoods for the buckets of a row.  At most
+``MODEL_LABELS`` labels go to the tasks with the function; a larger model is
+scored in several passes, each of which keeps the best label so far, so neither
+the tasks nor the driver ever hold all of it.  In the tasks numpy scores some
+rows against some labels at a time.  The prediction is the label with the
+highest score rounded to 9 places, the lowest label on ties.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from strewn.functions.hashing import TRAIN_70_THRESHOLD, in_training_split, md5_bucket
 from strewn.functions.text import fixed_decimal
+from strewn.operators.ranking import global_rank
 from strewn.session import checkpoint_root
 
 NUM_BUCKETS = 500
@@ -39,6 +40,8 @@ SMOOTHING = 1.0
 # Rows and labels scored at once.
 ROWS_AT_ONCE = 1024
 LABELS_AT_ONCE = 256
+# Labels sent to the tasks at once: 16 MB with 500 buckets.
+MODEL_LABELS = 4096
 # Pseudo-bucket counting training rows per label during the fit.
 _ROW_BUCKET = -1
 
@@ -152,8 +155,8 @@ def collect_model(model: DataFrame, num_buckets: int):
     return first["label"].to_numpy(), first["log_prior"].to_numpy(), np.ascontiguousarray(theta.T)
 
 
-def best_labels(buckets, weights, labels, priors, theta) -> np.ndarray:
-    """The best label of each row of terms; ``weights`` is None where all are 1."""
+def best_labels(buckets, weights, labels, priors, theta) -> tuple[np.ndarray, np.ndarray]:
+    """The best label of each row of terms and its score; ``weights`` is None where all are 1."""
     sizes = np.array([len(b) for b in buckets], dtype=np.int64)
     filled = sizes > 0
     flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets])
@@ -170,25 +173,51 @@ def best_labels(buckets, weights, labels, priors, theta) -> np.ndarray:
         sums = np.round(sums, 9)
         higher = sums.max(axis=1) > score
         best[higher], score[higher] = at + sums.argmax(axis=1)[higher], sums.max(axis=1)[higher]
-    return labels[best]
+    return labels[best], score
+
+
+def model_parts(model: DataFrame) -> list[DataFrame]:
+    """The model cut by ascending label into parts of at most ``MODEL_LABELS`` labels; none if it is empty."""
+    labels = model.where("bucket = 0").select("label")
+    total = labels.count()
+    if total <= MODEL_LABELS:
+        return [model] if total else []
+    firsts = global_rank(labels, "label", "place").where((F.col("place") - 1) % MODEL_LABELS == 0)
+    borders = sorted(row.label for row in firsts.select("label").collect())
+    return [
+        model.where((F.col("label") >= first) & (F.lit(True) if after is None else F.col("label") < after))
+        for first, after in zip(borders, [*borders[1:], None])
+    ]
 
 
 def predict(model: DataFrame, rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Rows with ``buckets`` (and optional ``weights``) plus ``prediction``; feature columns dropped."""
     kept = [c for c in rows.columns if c not in ("buckets", "weights")]
-    labels, priors, theta = collect_model(model, num_buckets)
-    if len(labels) == 0:
+    features = rows.columns
+    parts = model_parts(model)
+    if not parts:
         return rows.select(*kept, F.lit(None).cast("int").alias("prediction"))
+    for part in parts[:-1]:
+        rows = _score(rows, part, num_buckets, [*features, "_best", "_score"]).checkpoint()
+    return _score(rows, parts[-1], num_buckets, [*kept, "_best"]).withColumnRenamed("_best", "prediction")
+
+
+def _score(rows: DataFrame, part: DataFrame, num_buckets: int, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows with ``_best``, the best label of this part or of those before, and its ``_score``."""
+    labels, priors, theta = collect_model(part, num_buckets)
 
     def score(batches):
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[at : at + ROWS_AT_ONCE]
-                found = best_labels(part["buckets"], part.get("weights"), labels, priors, theta)
-                yield part[kept].assign(prediction=found.astype("int32"))
-
-    schema = StructType([f for f in rows.schema.fields if f.name in kept] + [StructField("prediction", IntegerType())])
-    return rows.mapInPandas(score, schema)
+                some = batch.iloc[at : at + ROWS_AT_ONCE]
+                best, scores = best_labels(some["buckets"], some.get("weights"), labels, priors, theta)
+                if "_score" in some:
+                    before = some["_score"].to_numpy() >= scores
+                    best, scores = np.where(before, some["_best"], best), np.where(before, some["_score"], scores)
+                yield some.assign(_best=best.astype("int32"), _score=scores)[columns]
+
+    types = {f.name: f for f in rows.schema.fields} | {"_best": StructField("_best", IntegerType()), "_score": StructField("_score", DoubleType())}
+    return rows.mapInPandas(score, StructType([types[c] for c in columns]))
 
 
 def accuracy_summary(predictions: DataFrame, labels: Column, trained: Column) -> DataFrame:

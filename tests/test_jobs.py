@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from comparison import duck
+from pyspark.sql import functions as F
 
 from strewn.functions.points import parse_location
 from strewn.operators import approx, kmeans, naive_bayes
@@ -192,9 +193,29 @@ def test_naive_bayes_scores_many_labels_in_blocks():
     labels, priors, theta = np.arange(600) * 2, random.normal(size=600), random.normal(size=(20, 600))
     priors[599], theta[:, 599] = priors[300], theta[:, 300]
     rows = [random.integers(0, 20, n) for n in (0, 1, 5, 9, 0)]
-    got = naive_bayes.best_labels(rows, None, labels, priors, theta)
+    got, scores = naive_bayes.best_labels(rows, None, labels, priors, theta)
     want = [labels[np.round(priors + theta[row].sum(axis=0), 9).argmax()] for row in rows]
     assert got.tolist() == want
+    assert scores.tolist() == [np.round(priors + theta[row].sum(axis=0), 9).max() for row in rows]
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_naive_bayes_large_models_go_out_in_parts(spark, monkeypatch, weighted):
+    # Made-up training rows; labels 8 and 9 have the same rows, so they tie.
+    random = np.random.default_rng(6)
+    train = [(label, random.integers(0, 12, 5).tolist(), random.uniform(1, 3, 5).tolist()) for label in range(9) for _ in range(4)]
+    train += [(9, *row[1:]) for row in train if row[0] == 8]
+    frame = spark.createDataFrame(train, "label int, buckets array<int>, weights array<double>")
+    frame = frame if weighted else frame.drop("weights")
+    model = naive_bayes.fit(frame, num_buckets=12).checkpoint()
+    whole = naive_bayes.predict(model, frame, num_buckets=12)
+    monkeypatch.setattr(naive_bayes, "MODEL_LABELS", 3)
+    assert [part.select("label").distinct().count() for part in naive_bayes.model_parts(model)] == [3, 3, 3, 1]
+    parted = naive_bayes.predict(model, frame, num_buckets=12)
+    assert parted.schema == whole.schema and parted.columns == ["label", "prediction"]
+    assert sorted(parted.collect()) == sorted(whole.collect())
+    assert parted.where("prediction = 9").count() == 0 < parted.where("prediction = 8").count()
+    assert naive_bayes.predict(model.limit(0), frame, num_buckets=12).where("prediction is null").count() == len(train)
 
 
 def test_class_classifier_counts(spark, sf001):
@@ -236,18 +257,30 @@ def test_class_classifier_leak(spark, sf001):
 # ---------------------------------------------------------------------------
 # Approximate summaries
 # ---------------------------------------------------------------------------
+def test_frequent_points_with_full_sketches(spark):
+    # Made-up records: 40,000 places once each, more than a sketch tracks, and two shared ones, one written with -0.0.
+    once = spark.range(40_000).select(F.concat_ws(",", F.col("id") / 1000, F.col("id") / 500).alias("location"))
+    shared = spark.range(300).select(F.when(F.col("id") % 3 == 0, "-0.0, 7").when(F.col("id") % 3 == 1, "0,7.0").otherwise("-5,5").alias("location"))
+    got = {(r.lat, r.lon): r.n for r in approx.approx_frequent_points(once.unionByName(shared), tracked=20_000).collect()}
+    assert got.keys() == {(0.0, 7.0), (-5.0, 5.0)}
+    assert 200 <= got[0.0, 7.0] <= 205 and 100 <= got[-5.0, 5.0] <= 105
+    assert approx.approx_frequent_points(once.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("which", ["odd", "sf01"])
 def test_approximations_within_bounds(spark, request, which):
     d = request.getfixturevalue(which)
     lnd = tables.landings(spark, d)
     exact = reports.point_frequencies(spark, d).toPandas()
     m = exact.n.sum()
-    heavy = approx.approx_frequent_points(lnd, counters=50).toPandas()
+    heavy = approx.approx_frequent_points(lnd).toPandas()
     must = exact[exact.n >= 0.001 * m]
     got = set(zip(heavy.lat, heavy.lon))
     assert set(zip(must.lat, must.lon)) <= got
     allowed = exact[exact.n >= 0.0009 * m]
     assert got <= set(zip(allowed.lat, allowed.lon))
+    counted = heavy.merge(exact, on=["lat", "lon"])
+    assert len(counted) == len(heavy) and (counted.n_x - counted.n_y).between(0, 0.0001 * m).all()
     ex_distinct = {
         r[0]: r[1]
         for r in duck(d).execute(
