@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ class Encoder:
             for row in rows:
                 yield np.frombuffer(b"".join(map(known.__getitem__, row)), dtype="<u4")
 
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of all texts in order, in arrays of few texts, so that memory never holds those of a whole batch."""
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                few = [text or "" for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+                yield pa.array([ids.view(np.int32) for ids in self.encode(few)], pa.list_(pa.int32()))
+
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' strings with a blank between them, as a vocabulary without a decoder gives them."""
         return " ".join(map(self.vocab.tokens.__getitem__, ids.tolist()))
@@ -79,11 +87,9 @@ def encoded(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
     """The token ids of a text, ``array<int>``; null counts as empty."""
     spec = spark.sparkContext.broadcast(file_text(vocabulary_path))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec.value)
-        for texts in batches:
-            yield pd.Series([ids.astype(np.int32) for ids in encoder.encode(texts.fillna("").tolist())], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _encoder(spec.value).encode_batches(batches)
 
     return encode(text)
 
