@@ -259,3 +259,29 @@ def test_page_sizes_hold_for_each_search_alone(spark, sf001):
     for sid, group in matches.groupby("search_id"):
         assert hits[sid] == len(group)
         assert found[sid].tolist() == sorted(group.id)[: 2 if sid % 2 else 2500]
+
+
+def test_large_searches_test_few_points_one_by_one(spark):
+    # 90,000 made-up places, evenly spread, and a box and a circle whose edges cross large cells.
+    lat, lon = F.col("id") % 300 / 6, F.floor(F.col("id") / 300) / 6
+    lnd = spark.range(90_000).select("id", lat.alias("lat"), lon.alias("lon"))
+    point = "named_struct('lat', double({}), 'lon', double({}))"
+    s = spark.range(1, 3).select(
+        F.col("id").alias("search_id"),
+        F.when(F.col("id") == 1, "geo_bounding_box").otherwise("geo_distance").alias("kind"),
+        F.lit("location").alias("field"),
+        F.expr(point.format(45.05, 5.05)).alias("top_left"),
+        F.expr(point.format(5.05, 45.05)).alias("bottom_right"),
+        F.expr(point.format(25, 25)).alias("center"),
+        F.lit(2200.0).alias("distance"),
+        F.lit("km").alias("unit"),
+        *[F.lit(None).cast("int").alias(c) for c in ("year_from", "year_to", "page_size")],
+    )
+    cells = S.search_cells(s)
+    points = S.with_cells(lnd.withColumn("n", F.lit(1)))
+    edge = S.divided_cells(cells, S.held_cells(points)).where("not full").join(points, ["level", "cell"])
+    assert edge.count() < 45_000 < cells.where("not full").join(points, ["level", "cell"]).count()
+    places = lnd.toPandas()
+    in_box = places.lat.between(5.05, 45.05) & places.lon.between(5.05, 45.05)
+    near = _hav(25.0, 25.0, places.lat.values, places.lon.values) <= 2200.0
+    assert {r.search_id: r.hits for r in S.place_search_hits(cells, lnd).collect()} == {1: in_box.sum(), 2: near.sum()}
