@@ -285,3 +285,28 @@ def test_large_searches_test_few_points_one_by_one(spark):
     in_box = places.lat.between(5.05, 45.05) & places.lon.between(5.05, 45.05)
     near = _hav(25.0, 25.0, places.lat.values, places.lon.values) <= 2200.0
     assert {r.search_id: r.hits for r in S.place_search_hits(cells, lnd).collect()} == {1: in_box.sum(), 2: near.sum()}
+
+
+@pytest.mark.parametrize("kind", ["geo_bounding_box", "geo_distance"])
+def test_listed_matches_are_stored_compactly(spark, tmp_path, kind):
+    # 9,000 made-up records, nine at each of 1,000 places, and 300 searches that each hold many of them.
+    place = F.col("id") % 1000
+    lnd = spark.range(9000).select("id", (place % 40 + 0.3).alias("lat"), (F.floor(place / 40) + 0.7).alias("lon"))
+    shift = F.col("search_id") * 37 % 300 / 15
+    s = spark.range(300).withColumnRenamed("id", "search_id").select(
+        "search_id", F.lit(kind).alias("kind"), F.lit("location").alias("field"), F.lit("km").alias("unit"),
+        F.struct((shift + 20).alias("lat"), (shift / 4).alias("lon")).alias("top_left"),
+        F.struct(shift.alias("lat"), (shift + 15).alias("lon")).alias("bottom_right"),
+        F.struct((15 + shift).alias("lat"), (10 + shift).alias("lon")).alias("center"),
+        F.lit(1900.0).alias("distance"), *[F.lit(None).cast("int").alias(c) for c in ("page_size", "year_from", "year_to")],
+    )
+    matches = S.box_search_matches if kind == "geo_bounding_box" else S.distance_search_matches
+    matches(s, lnd).write.parquet(f"{tmp_path}/matches")
+    inside = F.col("lat").between(F.col("bottom_right.lat"), F.col("top_left.lat")) & F.col("lon").between(F.col("top_left.lon"), F.col("bottom_right.lon"))
+    if kind == "geo_distance":
+        inside = haversine_km("center.lat", "center.lon", "lat", "lon") <= F.col("distance")
+    total = [F.count("*"), F.sum(F.hash("search_id", "id"))]
+    found = spark.read.parquet(f"{tmp_path}/matches").agg(*total).first()
+    assert found == s.crossJoin(lnd).where(inside).agg(*total).first()
+    size = sum(f.stat().st_size for f in tmp_path.glob("matches/*.parquet"))
+    assert size < found[0] * (0.4 if kind == "geo_bounding_box" else 4)
