@@ -7,6 +7,7 @@ small tables; the library runs them as grid-cell equi-joins.
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -310,3 +311,25 @@ def test_listed_matches_are_stored_compactly(spark, tmp_path, kind):
     assert found == s.crossJoin(lnd).where(inside).agg(*total).first()
     size = sum(f.stat().st_size for f in tmp_path.glob("matches/*.parquet"))
     assert size < found[0] * (0.4 if kind == "geo_bounding_box" else 4)
+
+
+def test_listing_matches_sends_each_record_once(spark):
+    # 8,000 made-up records in one cell, and 2,500 searches that hold all of it: 20 million matches.
+    lnd = spark.range(8000).select("id", (F.rand(1) * 9).alias("lat"), (F.rand(2) * 9).alias("lon"))
+    corner = F.rand(3) + 9
+    s = spark.range(2500).withColumnRenamed("id", "search_id").select(
+        "search_id", F.lit("geo_bounding_box").alias("kind"), F.lit("location").alias("field"), F.lit("km").alias("unit"),
+        F.struct(corner.alias("lat"), (-corner).alias("lon")).alias("top_left"),
+        F.struct((-corner).alias("lat"), corner.alias("lon")).alias("bottom_right"),
+        F.struct(corner.alias("lat"), corner.alias("lon")).alias("center"), F.lit(1.0).alias("distance"),
+        *[F.lit(None).cast("int").alias(c) for c in ("page_size", "year_from", "year_to")],
+    )
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in folders for f in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    assert S.box_search_matches(s, lnd).agg(F.count("id"), F.sum("search_id")).first() == (20_000_000, 8000 * 2499 * 1250)
+    sent = sum(size for f, size in shuffled().items() if f not in before)
+    assert 0 < sent < 70 * (8000 + 4 * 2500)
